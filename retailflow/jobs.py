@@ -16,10 +16,16 @@ from __future__ import annotations
 import argparse
 import sys
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow import sync
 from retailflow.plans import catalog, orders, quality, reports
+from retailflow.session import new_run_id, scratch_path
 from retailflow.sources.tables import SourceTables, source_row_counts
+from retailflow.streaming import start_orders_change_stream
+from retailflow.sync import Warehouse
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -81,13 +87,6 @@ def order_key_violations(spark, source_dir):
     return quality.order_key_violations(orders.extract_orders_since(_src(spark, source_dir)))
 
 
-def quarantine_null_key_lines(spark, source_dir):
-    from retailflow.operators.keys import split_null_keys
-    from retailflow.schemas import ORDERS_KEY
-
-    return split_null_keys(_facts(spark, source_dir), ORDERS_KEY)[1]
-
-
 # Catalogue.
 
 
@@ -241,6 +240,101 @@ def approx_top_variants(spark, source_dir):
     return quality.approx_top_variants(_src(spark, source_dir))
 
 
+# Jobs that maintain targets.  Each works in a fresh folder below the
+# session's checkpoint folder, starting from no targets and an empty log,
+# and returns what it wrote, read back.
+
+DEFAULT_WATERMARK = orders.DEFAULT_WATERMARK
+FULL_LOAD_START = datetime(1990, 1, 1)
+
+
+def _fresh_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def sync_orders(spark, source_dir):
+    wh = _fresh_warehouse(spark)
+    sync.sync_orders(_src(spark, source_dir), wh, set_aside=True, raise_errors=True)
+    return wh.orders.read()
+
+
+def quarantine_null_key_lines(spark, source_dir):
+    wh = _fresh_warehouse(spark)
+    sync.sync_orders(_src(spark, source_dir), wh, set_aside=True, raise_errors=True)
+    return wh.quarantine().drop("run_id")
+
+
+def refresh_products(spark, source_dir):
+    wh = _fresh_warehouse(spark)
+    sync.refresh_products(_src(spark, source_dir), wh, raise_errors=True)
+    return wh.products.read()
+
+
+def run_all_syncs(spark, source_dir):
+    return sync.run_all_syncs(_src(spark, source_dir), _fresh_warehouse(spark))
+
+
+def backfill_orders(spark, source_dir):
+    src = _src(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    sync.sync_orders(src, wh, set_aside=True, raise_errors=True)
+    sync.backfill_orders(src, wh, FULL_LOAD_START)
+    return wh.orders.read()
+
+
+def empty_batch_sync(spark, source_dir):
+    src = _src(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    sync.sync_orders(src, wh, set_aside=True, raise_errors=True)
+    sync.sync_orders(src, wh, set_aside=True, raise_errors=True)
+    return wh.log.status().filter("table_name = 'orders'")
+
+
+def read_sync_watermark(spark, source_dir):
+    wh = _fresh_warehouse(spark)
+    sync.sync_orders(_src(spark, source_dir), wh, set_aside=True, raise_errors=True)
+    return wh.log.watermark_frame("orders")
+
+
+def sync_run_metrics(spark, source_dir):
+    wh = _fresh_warehouse(spark)
+    result = sync.sync_orders(_src(spark, source_dir), wh, set_aside=True, raise_errors=True)
+    names = ("rows_extracted", "duplicates_dropped", "rows_set_aside", "rows_replaced", "rows_loaded")
+    return spark.createDataFrame(
+        [tuple(int(result.metrics[n]) for n in names)], ", ".join(f"{n} bigint" for n in names)
+    )
+
+
+def orders_change_stream(spark, source_dir):
+    wh = _fresh_warehouse(spark)
+    query = start_orders_change_stream(
+        _src(spark, source_dir),
+        wh,
+        changes_path=f"{source_dir.rstrip('/')}/shop_order.parquet*",
+        checkpoint_location=scratch_path(spark, "stream-checkpoint"),
+    )
+    query.awaitTermination()
+    return wh.orders.read()
+
+
+def jdbc_orders_upsert(spark, source_dir):
+    """Upsert the keyed order lines into an embedded in-memory Derby table and read it back.
+
+    The in-memory database lives inside this JVM, so this runs only where
+    the executors share the driver's process (local mode).
+    """
+    from retailflow.operators.keys import split_null_keys
+    from retailflow.schemas import ORDERS_KEY, ORDERS_SCHEMA
+    from retailflow.sinks.jdbc import jdbc_upsert
+
+    url = f"jdbc:derby:memory:retailflow_{new_run_id().replace('-', '_')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    batch = split_null_keys(_facts(spark, source_dir), ORDERS_KEY)[0]
+    jdbc_upsert(batch, url, "orders", ORDERS_KEY, props)
+    back = spark.read.jdbc(url, "orders", properties=props)
+    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in ORDERS_SCHEMA.fields])
+
+
 def _job_names() -> list[str]:
     module = sys.modules[__name__]
     return sorted(

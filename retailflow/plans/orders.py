@@ -203,7 +203,7 @@ def extract_orders_since(
     ps = payu_sessions(src).select("cart_id", F.col("amount").alias("ps_amount"), F.col("data").alias("ps_data"))
     ct = src.cart.select(F.col("id").alias("cart_id"), F.col("context"))
     a = src.address.select(F.col("id").alias("billing_address_id"), "city", "province")
-    ll = loyalty_discounts(src).select(F.col("reference_id").alias("o_id"), F.col("discount_value"))
+    ll = src.loyalty_ledger.select(F.col("reference_id").alias("o_id"), F.col("discount_value"))
     li = src.line_item.select(
         F.col("order_id").alias("o_id"),
         F.col("variant_id").alias("li_variant_id"),
@@ -214,19 +214,32 @@ def extract_orders_since(
     pv = src.product_variant.select(F.col("id").alias("li_variant_id"), F.col("product_id").alias("pv_product_id"))
     p = src.product.select(F.col("id").alias("pv_product_id"), F.col("id").alias("p_id"), F.col("ts_style"))
 
-    joined = (
+    # One row per order and payu session, hash-partitioned by the order id:
+    # the ledger and line joins below are on that key, so they reuse this
+    # partitioning, and the per-order columns (JSON fields, dates, total)
+    # are computed here, once per order and session, before the fan-out.
+    per_order = (
         o.join(c, "customer_id", "inner")
         .join(ps, "cart_id", "inner")
         .join(ct, "cart_id", "left")
         .join(a, "billing_address_id", "left")
-        .join(ll, "o_id", "left")
-        .join(li, "o_id", "left")
-        .join(pv, "li_variant_id", "left")
-        .join(p, "pv_product_id", "left")
+        .repartition("o_id")
     )
-    pv_id = F.when(F.col("pv_product_id").isNotNull(), F.col("li_variant_id"))
+    # Only the changed orders' ledger entries and lines are read into the
+    # joins: on an incremental run the semi-joins keep a small batch from
+    # shuffling the whole ledger and line table, and on a full load they are
+    # the same shuffles the joins need anyway (all keyed on the order id).
+    changed_ids = per_order.select("o_id")
+    ll = (
+        ll.join(changed_ids, "o_id", "left_semi")
+        .groupBy("o_id")
+        .agg(F.sum("discount_value").cast("bigint").alias("discount_value"))
+    )
+    li = li.join(changed_ids, "o_id", "left_semi")
+    per_order = per_order.join(ll, "o_id", "left")
     ua = json_field_text(F.col("context"), "user_agent")
-    columns = [
+    per_order = per_order.select(
+        F.col("o_id"),
         F.col("display_id").alias("order_id"),
         utc_wall_time(F.col("created_at")).alias("order_date"),
         next_day(F.col("shipped_at"), zone).alias("dispatch_date"),
@@ -234,19 +247,38 @@ def extract_orders_since(
         F.col("customer_id"),
         F.col("first_name").alias("retailer_name"),
         F.col("phone").alias("contact"),
+        F.col("distributor_name").alias("distributor"),
+        order_total(F.col("ps_amount"), F.col("discount_value")).alias("total_amount"),
+        json_field_text(F.col("ps_data"), "mode").alias("mode"),
+        F.col("city"),
+        F.col("province"),
+        F.col("ts_pincode"),
+        classify_platform(ua, platform_rules).alias("platform"),
+        F.col("updated_at"),
+    )
+    joined = per_order.join(li, "o_id", "left").join(pv, "li_variant_id", "left").join(p, "pv_product_id", "left")
+    pv_id = F.when(F.col("pv_product_id").isNotNull(), F.col("li_variant_id"))
+    columns = [
+        F.col("order_id"),
+        F.col("order_date"),
+        F.col("dispatch_date"),
+        F.col("delivered_date"),
+        F.col("customer_id"),
+        F.col("retailer_name"),
+        F.col("contact"),
         F.col("ts_style").alias("style"),
         pv_id.alias("variant_id"),
         F.col("p_id").alias("product_id"),
         F.col("description").alias("size"),
         F.col("quantity").cast("bigint").alias("quantity"),
-        F.col("distributor_name").alias("distributor"),
+        F.col("distributor"),
         line_amount(F.col("unit_price"), F.col("quantity")).alias("line_item_amount"),
-        order_total(F.col("ps_amount"), F.col("discount_value")).alias("total_amount"),
-        json_field_text(F.col("ps_data"), "mode").alias("mode"),
+        F.col("total_amount"),
+        F.col("mode"),
         F.col("city"),
         F.col("province"),
         F.col("ts_pincode"),
-        classify_platform(ua, platform_rules).alias("platform"),
+        F.col("platform"),
     ]
     if keep_updated_at:
         columns.append(F.col("updated_at"))

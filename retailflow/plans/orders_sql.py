@@ -188,3 +188,35 @@ SELECT id, display_id, reason FROM (
 QUARANTINE_NULL_KEY_LINES_SQL = f"""
 SELECT * FROM ({ORDER_LINES_SQL}) f WHERE order_id IS NULL OR variant_id IS NULL
 """
+
+
+def keyed_order_lines_sql(watermark: str = "2000-01-01 00:00:00") -> str:
+    """Order lines whose order_id and variant_id are both set: what a sync loads."""
+    return f"SELECT * FROM ({order_lines_sql(watermark)}) f WHERE order_id IS NOT NULL AND variant_id IS NOT NULL"
+
+
+# The orders target after a sync from empty, a stream, or a JDBC upsert.
+KEYED_ORDER_LINES_SQL = keyed_order_lines_sql()
+# The orders target after a backfill from 1990-01-01.
+BACKFILL_ORDER_LINES_SQL = keyed_order_lines_sql("1990-01-01 00:00:00")
+
+# The watermark after one sync from empty: the newest eligible order change.
+READ_SYNC_WATERMARK_SQL = f"""
+SELECT timezone('UTC', max(updated_at)) AS last_sync_at FROM ({ELIGIBLE_ORDERS_SQL}) e
+"""
+
+EMPTY_BATCH_SYNC_SQL = f"""
+SELECT 'orders' AS table_name, timezone('UTC', max(updated_at)) AS last_sync_at, CAST(0 AS BIGINT) AS rows_synced,
+       'success' AS status, CAST(NULL AS VARCHAR) AS error
+FROM ({ELIGIBLE_ORDERS_SQL}) e
+"""
+
+SYNC_RUN_METRICS_SQL = f"""
+WITH x AS (SELECT count(*) AS n FROM ({EXTRACT_ORDERS_SINCE_SQL}) e),
+f AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE order_id IS NULL OR variant_id IS NULL) AS unkeyed
+      FROM ({ORDER_LINES_SQL}) l)
+SELECT x.n AS rows_extracted, x.n - f.n AS duplicates_dropped, f.unkeyed AS rows_set_aside,
+       CAST(0 AS BIGINT) AS rows_replaced, f.n - f.unkeyed AS rows_loaded
+FROM x, f
+"""
