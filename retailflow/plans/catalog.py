@@ -3,8 +3,8 @@
 ``product_catalog(src)`` lists every active variant with its product's
 attributes, its latest base price and the greatest category name at each of
 three path levels.  Category levels are reduced to one row per product
-*before* joining (the reference order would join every link and group the
-wide rows afterwards), and the latest price is a top-1-per-variant window
+*before* joining, rather than joining every link to the variants and
+grouping the wide rows afterwards, and the latest price is a top-1-per-variant window
 that Spark plans with a map-side ``WindowGroupLimit``.  The category tree is
 tiny and fixed, so Spark broadcasts it by size on its own.
 """
@@ -93,10 +93,12 @@ def extract_products_snapshot(src: SourceTables) -> DataFrame:
     """The raw catalogue extract: one row per active variant, values uncleaned."""
     prices = latest_base_price(src).select("variant_id", "price")
     levels = product_category_levels(src)
+    # Levels join on product_id first, while the product-variant pairs are
+    # still partitioned by it; the price join then repartitions once by variant.
     return (
         active_variants(src)
-        .join(prices, "variant_id", "left")
         .join(levels, "product_id", "left")
+        .join(prices, "variant_id", "left")
         .select(
             "product_id",
             F.col("ts_style").alias("style"),

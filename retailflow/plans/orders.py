@@ -229,7 +229,9 @@ def extract_orders_since(
     # joins: on an incremental run the semi-joins keep a small batch from
     # shuffling the whole ledger and line table, and on a full load they are
     # the same shuffles the joins need anyway (all keyed on the order id).
-    changed_ids = per_order.select("o_id")
+    # The ids come straight from the filtered order scan, a superset of the
+    # qualifying orders, so the order-side joins are not computed twice.
+    changed_ids = o.select("o_id")
     ll = (
         ll.join(changed_ids, "o_id", "left_semi")
         .groupBy("o_id")
