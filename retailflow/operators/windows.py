@@ -6,10 +6,10 @@ the day of a timestamp).  A plain window sends every row of a group to one
 task, so a retailer holding a third of all orders would make one task do a
 third of the work.  Here:
 
-1. rows are ranked within ``(group, split)`` - many small window partitions
-   even for a hot group;
-2. each ``(group, split)`` is summarised by its last row (a partial
-   aggregate, so no group is collected in one place);
+1. rows are shuffled once by ``(group, split)`` and ranked within it - many
+   small window partitions even for a hot group;
+2. each ``(group, split)`` is summarised by its last row, reading the same
+   shuffle output;
 3. the summaries, one row per group and split value, are ranked per group to
    find each split's predecessor - a hot group contributes only as many rows
    as it has split values;
@@ -40,37 +40,48 @@ def previous_row(
     split: Column,
     carry: Sequence[str],
     prefix: str = "previous_",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
 
     Rows are ordered by ``order`` (ascending) within ``group``; the first row
     of a group gets NULLs.  ``split`` must be non-decreasing along ``order``.
+    The input is shuffled once, by ``(group, split)``; with ``materialize``
+    that shuffle output is checkpointed (to the shared checkpoint folder,
+    keeping its partitioning), so the window and the per-split summary read
+    it without computing the input twice.  The stitched predecessors, one
+    row per group and split value, join back to it.
     """
-    with_split = df.withColumn(_SPLIT, split)
-    local = Window.partitionBy(*group, _SPLIT).orderBy(*order)
-    ranked = with_split.withColumn(_POS, F.row_number().over(local))
+    keys = [*group, _SPLIT]
+    parts = df.withColumn(_SPLIT, split).repartition(*[F.col(k) for k in keys])
+    if materialize:
+        parts = parts.checkpoint(eager=True)
+
+    local = Window.partitionBy(*keys).orderBy(*order)
+    ranked = parts.withColumn(_POS, F.row_number().over(local))
     for c in carry:
         ranked = ranked.withColumn(prefix + c, F.lag(c).over(local))
 
     # The last row of each (group, split), as a struct ordered by `order`.
-    last = with_split.groupBy(*group, _SPLIT).agg(
-        F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"c_{i}") for i, c in enumerate(carry)])).alias(
-            _LAST
-        )
+    last = parts.groupBy(*keys).agg(
+        F.max(
+            F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"c_{i}") for i, c in enumerate(carry)])
+        ).alias(_LAST)
     )
     per_group = Window.partitionBy(*group).orderBy(_SPLIT)
-    keys = [*group, _SPLIT]
     predecessors = last.withColumn(_PREV, F.lag(_LAST).over(per_group)).select(
         *[F.col(k).alias(f"__k_{j}") for j, k in enumerate(keys)],
         *[F.col(f"{_PREV}.c_{i}").alias(f"__from_prev_{i}") for i, _ in enumerate(carry)],
     )
 
-    firsts = ranked.filter(F.col(_POS) == 1).drop(*[prefix + c for c in carry])
     # Null-safe key equality, so a NULL group value is a group of its own.
-    on = [firsts[k].eqNullSafe(predecessors[f"__k_{j}"]) for j, k in enumerate(keys)]
-    firsts = firsts.join(predecessors, on, "left")
-    for i, c in enumerate(carry):
-        firsts = firsts.withColumnRenamed(f"__from_prev_{i}", prefix + c)
-    rest = ranked.filter(F.col(_POS) > 1)
-    columns = [*df.columns, *[prefix + c for c in carry]]
-    return rest.select(*columns).unionByName(firsts.select(*columns))
+    on = [ranked[k].eqNullSafe(predecessors[f"__k_{j}"]) for j, k in enumerate(keys)]
+    joined = ranked.join(predecessors, on, "left")
+    first = F.col(_POS) == 1
+    return joined.select(
+        *df.columns,
+        *[
+            F.when(first, F.col(f"__from_prev_{i}")).otherwise(F.col(prefix + c)).alias(prefix + c)
+            for i, c in enumerate(carry)
+        ],
+    )

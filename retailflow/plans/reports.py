@@ -166,21 +166,18 @@ def delivery_lead_times(facts: DataFrame) -> DataFrame:
 def retailer_cohort_retention(facts: DataFrame) -> DataFrame:
     """Active retailers per first-order month cohort and months since it.
 
-    Activity is reduced to distinct (retailer, month) pairs first, so a
-    retailer contributes at most one row per month to the join and the
-    final count.
+    Activity is reduced to distinct (retailer, month) pairs first; the
+    cohort month is a window minimum over a retailer's pairs (at most one row
+    per month, so even the largest retailer is small there), and the cohort
+    size a window over the final counts.  One chain, no self-joins.
     """
     active = facts.select("customer_id", month_start(F.col("order_date")).alias("month")).distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    counted = (
-        active.join(cohorts, "customer_id", "inner")
-        .groupBy("cohort_month", whole_months_between(F.col("cohort_month"), F.col("month")).alias("months_since"))
-        .agg(F.count(F.lit(1)).alias("retailers"))
-    )
-    sizes = counted.filter(F.col("months_since") == 0).select("cohort_month", F.col("retailers").alias("cohort_size"))
-    return counted.join(sizes, "cohort_month", "left").select(
-        "cohort_month", "months_since", "retailers", "cohort_size"
-    )
+    with_cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    counted = with_cohort.groupBy(
+        "cohort_month", whole_months_between(F.col("cohort_month"), F.col("month")).alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("retailers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("retailers"))).over(Window.partitionBy("cohort_month"))
+    return counted.select("cohort_month", "months_since", "retailers", size.alias("cohort_size"))
 
 
 def retailer_reorder_intervals(facts: DataFrame) -> DataFrame:
@@ -269,29 +266,19 @@ def approx_order_value_quantiles(facts: DataFrame, accuracy: int = 10_000) -> Da
 def distributor_monthly_growth(facts: DataFrame) -> DataFrame:
     """Per distributor and month: revenue and its change from the month before.
 
-    The previous month is matched exactly (gaps are not bridged) by joining
-    the monthly totals to themselves shifted one month; the totals are tiny
-    next to the fact.
+    The monthly totals are tiny next to the fact (distributors x months); a
+    window over each distributor's months finds the previous row, which
+    counts only if it is exactly the preceding calendar month (gaps are not
+    bridged).
     """
     monthly = facts.groupBy("distributor", month_start(F.col("order_date")).alias("month")).agg(
         F.coalesce(_revenue(), F.lit(0).cast(REVENUE_TYPE)).alias("revenue")
     )
-    prev = monthly.select(
-        F.col("distributor").alias("p_distributor"),
-        F.add_months(F.col("month"), 1).alias("p_month"),
-        F.col("revenue").alias("previous_revenue"),
-    )
-    joined = monthly.join(
-        prev,
-        monthly["distributor"].eqNullSafe(prev["p_distributor"]) & (monthly["month"] == prev["p_month"]),
-        "left",
-    )
-    return joined.select(
-        "distributor",
-        "month",
-        "revenue",
-        "previous_revenue",
-        (F.col("revenue") - F.col("previous_revenue")).cast("decimal(22,2)").alias("change"),
+    by_month = Window.partitionBy("distributor").orderBy("month")
+    adjacent = F.lag("month").over(by_month) == F.add_months(F.col("month"), -1)
+    previous = F.when(adjacent, F.lag("revenue").over(by_month))
+    return monthly.select("distributor", "month", "revenue", previous.alias("previous_revenue")).withColumn(
+        "change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(22,2)")
     )
 
 

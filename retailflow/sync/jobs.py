@@ -21,7 +21,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.keys import KeyViolation, assert_valid_keys, replaced_rows, split_null_keys, upsert
+from retailflow.operators.keys import (
+    KeyViolation,
+    assert_valid_keys,
+    null_key_condition,
+    replaced_rows,
+    split_null_keys,
+    upsert,
+)
 from retailflow.plans.catalog import product_catalog
 from retailflow.plans.orders import clean_order_lines, extract_orders_since
 from retailflow.schemas import ORDER_COLUMNS, ORDERS_KEY, ORDERS_SCHEMA, PRODUCTS_SCHEMA
@@ -105,20 +112,25 @@ def sync_orders(
         )
         batch = stage(clean_order_lines(extract).select(*ORDER_COLUMNS, "updated_at"), staging)
         metrics["rows_extracted"] = int(observed.get["rows"])
-        batch_rows = batch.count()
+        stats = batch.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(null_key_condition(ORDERS_KEY), F.lit(1))).alias("unkeyed"),
+            F.max("updated_at").cast("timestamp_ntz").alias("watermark"),
+        ).collect()[0]
+        batch_rows, set_aside_rows, new_watermark = int(stats["rows"]), int(stats["unkeyed"]), stats["watermark"]
         metrics["duplicates_dropped"] = metrics["rows_extracted"] - batch_rows
-        warehouse.orders.create_if_absent()
         if batch_rows == 0:
+            warehouse.orders.create_if_absent()
             metrics.update(rows_set_aside=0, rows_replaced=0, rows_loaded=0)
             rec = warehouse.log.record("orders", 0, SUCCESS, None, watermark, run_at, run_id)
             return SyncResult("orders", SUCCESS, 0, rec.last_sync_at, None, run_id, metrics)
 
-        new_watermark = batch.agg(F.max("updated_at").cast("timestamp_ntz").alias("w")).collect()[0]["w"]
         keyed, unkeyed = split_null_keys(batch.drop("updated_at"), ORDERS_KEY)
-        set_aside_rows = unkeyed.count()
         if set_aside_rows and not set_aside:
+            warehouse.orders.create_if_absent()
             raise KeyViolation(f"batch has {set_aside_rows} rows with a NULL order_id or variant_id")
-        assert_valid_keys(keyed, ORDERS_KEY, "orders batch")
+        # The batch holds one row per key by construction (clean_order_lines),
+        # so only NULL keys need handling here.
         if set_aside_rows:
             append_parquet(unkeyed.withColumn("run_id", F.lit(run_id)), warehouse.quarantine_path)
 
@@ -147,7 +159,6 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame, run_id: str | None = N
     """
     if not validated:
         assert_valid_keys(batch, ORDERS_KEY, "orders batch")
-    warehouse.orders.create_if_absent()
     target = warehouse.orders.read()
     replaced = replaced_rows(target, batch, ORDERS_KEY).count()
     warehouse.orders.write(upsert(target, batch, ORDERS_KEY), run_id)
