@@ -116,6 +116,33 @@ class SourceTables(Mapping[str, DataFrame]):
     def parquet(cls, spark: SparkSession, base_dir: str) -> "SourceTables":
         return cls(spark, lambda name: read_source(spark, base_dir, name))
 
+    @classmethod
+    def jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        partition_columns: Mapping[str, str] | None = None,
+        num_partitions: int = 8,
+    ) -> "SourceTables":
+        """Read the sources from a relational database over JDBC.
+
+        ``partition_columns`` names, per table, a numeric column to split the
+        read on (for example ``{"line_item": "order_id"}``), so large tables
+        are read by ``num_partitions`` executors in parallel key ranges.
+        Filters and column selections of the plans are pushed into each query.
+        """
+        from retailflow.sources.jdbc import read_jdbc_table
+
+        split = dict(partition_columns or {})
+
+        def load(name: str) -> DataFrame:
+            column = split.get(name)
+            raw = read_jdbc_table(spark, url, name, properties, column, num_partitions if column else None)
+            return conform(raw, name)
+
+        return cls(spark, load)
+
     @classmethod
     def frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "SourceTables":
         conformed = {name: conform(df, name) for name, df in frames.items()}

@@ -19,6 +19,7 @@ from retailflow.operators.keys import KeyViolation
 from retailflow.plans.orders import order_lines
 from retailflow.schemas import ORDERS_KEY, ORDERS_SCHEMA
 from retailflow.session import new_run_id, scratch_path
+from retailflow.sources.tables import SourceTables
 from retailflow.sinks.jdbc import jdbc_upsert
 from retailflow.streaming import start_orders_change_stream
 from retailflow.sync import Warehouse, backfill_orders, refresh_products, run_all_syncs, sync_orders, upsert_orders
@@ -182,3 +183,18 @@ def test_jdbc_upsert_round_trip(spark):
     back = spark.read.jdbc(url, "orders", properties=props)
     back = back.select(*[F.col(f.name).cast(f.dataType) for f in ORDERS_SCHEMA.fields])
     assert rows_of(back) == [EXPECTED_ORDER]
+
+
+def test_jdbc_sources_give_the_same_fact(spark, data_dir):
+    from retailflow.schemas import ORDER_SOURCES
+
+    url = f"jdbc:derby:memory:src_{new_run_id().replace('-', '_')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    parquet = SourceTables.parquet(spark, f"{data_dir}/sf0.001")
+    for name in ORDER_SOURCES:
+        parquet[name].write.jdbc(url, name, mode="errorifexists", properties=props)
+    # Derby stores Spark strings as CLOB, which it cannot compare, so filters
+    # stay in Spark for this database; other databases take them pushed down.
+    read_props = {**props, "pushDownPredicate": "false"}
+    over_jdbc = SourceTables.jdbc(spark, url, read_props, partition_columns={"line_item": "order_id"}, num_partitions=3)
+    assert rows_of(order_lines(over_jdbc)) == rows_of(order_lines(parquet))
