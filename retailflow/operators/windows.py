@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.session import checkpoint
+
 _SPLIT = "__split"
 _POS = "__pos"
 _LAST = "__last"
@@ -55,7 +57,7 @@ def previous_row(
     keys = [*group, _SPLIT]
     parts = df.withColumn(_SPLIT, split).repartition(*[F.col(k) for k in keys])
     if materialize:
-        parts = parts.checkpoint(eager=True)
+        parts = checkpoint(parts)
 
     local = Window.partitionBy(*keys).orderBy(*order)
     ranked = parts.withColumn(_POS, F.row_number().over(local))

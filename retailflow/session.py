@@ -43,6 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpoint(df):
+    """A reliable checkpoint of ``df`` in the session's shared checkpoint folder.
+
+    The SparkContext is pointed at ``spark.checkpoint.dir`` first if only the
+    session setting names it.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_id() -> str:
     """A sortable, unique id for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
