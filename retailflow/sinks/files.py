@@ -21,10 +21,12 @@ writer, so it works on any file system Spark can write.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,11 +35,14 @@ from retailflow.session import new_run_id, utc_now
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
+        T.StructField("part", T.StringType(), False),
         T.StructField("folder", T.StringType(), False),
         T.StructField("run_id", T.StringType(), False),
         T.StructField("committed_at", T.TimestampNTZType(), False),
     ]
 )
+_PART = "part"
+_WHOLE = ""
 
 
 def _is_missing_path(error: AnalysisException) -> bool:
@@ -74,63 +79,135 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType) -
 
 
 class VersionedTable:
-    """A Parquet table whose every write is a new, atomically committed version."""
+    """A Parquet table whose every write is a new, atomically committed version.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    With a ``partition`` expression (for example the month of a date
+    column) the table is stored as one folder per partition value, and a
+    version is a manifest: the folder holding each partition.  A write may
+    then replace only some partitions (``replace_partitions``); the others
+    are carried into the new version by reference, not rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition: Callable[[], Column] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition = partition
 
     @property
     def _commits_path(self) -> str:
         return f"{self.path}/_commits"
 
-    def _latest_commit(self):
-        commits = read_parquet_or_none(self.spark, self._commits_path, _COMMIT_SCHEMA)
+    def _commits(self) -> DataFrame | None:
+        return read_parquet_or_none(self.spark, self._commits_path, _COMMIT_SCHEMA)
+
+    def _manifest(self) -> tuple[int, dict[str, str]]:
+        """The latest version and its partition -> folder map; (0, {}) before any write."""
+        commits = self._commits()
         if commits is None:
-            return None
-        rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+            return 0, {}
+        latest = commits.agg(F.max("version").alias("v")).collect()[0]["v"]
+        if latest is None:
+            return 0, {}
+        rows = commits.filter(F.col("version") == latest).select(_PART, "folder").collect()
+        return int(latest), {r[_PART]: r["folder"] for r in rows if r["folder"]}
 
     def version(self) -> int | None:
         """The latest committed version number, or ``None`` before the first write."""
-        latest = self._latest_commit()
-        return None if latest is None else int(latest["version"])
+        version, _ = self._manifest()
+        return version or None
 
     def exists(self) -> bool:
         return self.version() is not None
 
-    def read(self) -> DataFrame:
-        """The latest committed version; an empty table before the first write."""
-        latest = self._latest_commit()
-        if latest is None:
+    def partitions(self) -> list[str]:
+        """The partition values of the latest version."""
+        return sorted(self._manifest()[1])
+
+    def partition_of(self, df: DataFrame) -> Column:
+        """The partition value of each row of ``df``."""
+        if self.partition is None:
+            return F.lit(_WHOLE)
+        return F.coalesce(self.partition(), F.lit("none"))
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The latest committed version (only ``partitions`` if given).
+
+        An empty table before the first write.
+        """
+        _, manifest = self._manifest()
+        wanted = None if partitions is None else set(partitions)
+        paths = [
+            f"{self.path}/data/{folder}" for part, folder in sorted(manifest.items())
+            if wanted is None or part in wanted
+        ]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{latest['folder']}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def create_if_absent(self) -> None:
-        """Commit an empty version 1 with the declared schema if no version exists."""
+        """Commit an empty first version with the declared schema if no version exists."""
         if not self.exists():
             self.write(self.spark.createDataFrame([], self.schema))
 
     def write(self, df: DataFrame, run_id: str | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the version number.
+        """Replace the whole table with ``df`` as the next version; returns its number."""
+        return self._commit(df, run_id, replaced=None)
 
-        ``df`` is conformed to the declared schema (columns by name, types
-        cast).  It may read the current version: the new one goes to a new
-        folder.
+    def replace_partitions(self, df: DataFrame, partitions: Iterable[str], run_id: str | None = None) -> int:
+        """Replace the named partitions with the rows of ``df``; keep all others.
+
+        ``df`` must hold every row the named partitions should have after the
+        write, and no row of any other partition.
         """
+        return self._commit(df, run_id, replaced=set(partitions))
+
+    def _commit(self, df: DataFrame, run_id: str | None, replaced: set[str] | None) -> int:
         run_id = run_id or new_run_id()
-        current = self.version() or 0
+        current, manifest = self._manifest()
         version = current + 1
         folder = f"v{version:08d}-{run_id}"
+        target = f"{self.path}/data/{folder}"
         conformed = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        conformed.write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
-        commit = self.spark.createDataFrame(
-            [(version, folder, run_id, utc_now())], _COMMIT_SCHEMA
+        if self.partition is None:
+            conformed.write.mode("errorifexists").parquet(target)
+            written = {_WHOLE: folder}
+        else:
+            conformed.withColumn(_PART, self.partition_of(conformed)).write.mode("errorifexists").partitionBy(
+                _PART
+            ).parquet(target)
+            written = {part: f"{folder}/{_PART}={part}" for part in self._written_parts(target)}
+        kept = {} if replaced is None else {p: f for p, f in manifest.items() if p not in replaced}
+        entries = {**kept, **written}
+        if not entries:
+            # An empty table still needs a commit row, which points at no folder.
+            entries = {_WHOLE: ""}
+        now = utc_now()
+        rows = [(version, part, folder_of, run_id, now) for part, folder_of in sorted(entries.items())]
+        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._commits_path
         )
-        commit.coalesce(1).write.mode("append").parquet(self._commits_path)
         return version
 
+    def _written_parts(self, folder: str) -> set[str]:
+        """Partition values present in a folder written with partitionBy."""
+        try:
+            files = self.spark.read.parquet(folder).inputFiles()
+        except AnalysisException:
+            return set()
+        parts = set()
+        for name in files:
+            for segment in name.split("/"):
+                if segment.startswith(f"{_PART}="):
+                    parts.add(unquote(segment[len(_PART) + 1:]))
+        return parts
+
 
 def append_parquet(df: DataFrame, path: str) -> None:
     """Append ``df`` to a Parquet folder; Spark adds the files at job commit."""

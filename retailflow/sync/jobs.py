@@ -38,6 +38,15 @@ from retailflow.sources.tables import SourceTables
 from retailflow.sync.log import FAILED, SUCCESS, SyncLog
 
 
+def order_month(column: str = "order_date"):
+    """The orders target's partition: the calendar month of the order, as 'yyyy-MM'.
+
+    An order's date never changes, so an incremental batch of recently
+    changed orders touches few months, and only those are rewritten.
+    """
+    return F.date_format(F.col(column), "yyyy-MM")
+
+
 class Warehouse:
     """The target side: orders and products tables, the quarantine and the sync log.
 
@@ -49,7 +58,7 @@ class Warehouse:
         ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
-        self.orders = VersionedTable(spark, f"{self.root}/orders", ORDERS_SCHEMA)
+        self.orders = VersionedTable(spark, f"{self.root}/orders", ORDERS_SCHEMA, partition=order_month)
         self.products = VersionedTable(spark, f"{self.root}/products", PRODUCTS_SCHEMA)
         self.quarantine_path = f"{self.root}/orders_quarantine"
         self.log = SyncLog(spark, f"{self.root}/_sync_log")
@@ -154,14 +163,27 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame, run_id: str | None = N
     """Upsert ``batch`` into the orders target by (order_id, variant_id); returns rows replaced.
 
     A batch with a NULL or repeated key is rejected before anything is
-    written.  Matched rows are replaced whole, new keys inserted; the result
-    is committed as one new version, so readers see all of it or none.
+    written.  Matched rows are replaced whole, new keys inserted.  Only the
+    target's partitions (order months) that the batch touches are rewritten:
+    the months of the batch rows, plus any month already holding one of the
+    batch's keys, found with a semi-join on the key columns.  The new version
+    is committed at once, so readers see all of it or none.
     """
     if not validated:
         assert_valid_keys(batch, ORDERS_KEY, "orders batch")
-    target = warehouse.orders.read()
+    table = warehouse.orders
+    if not table.exists():
+        table.write(batch, run_id)
+        return 0
+    current = table.read()
+    batch_parts = batch.select(table.partition_of(batch).alias("p"))
+    key_parts = current.join(batch.select(*ORDERS_KEY), list(ORDERS_KEY), "left_semi").select(
+        table.partition_of(current).alias("p")
+    )
+    touched = sorted(r["p"] for r in batch_parts.union(key_parts).distinct().collect())
+    target = table.read(touched)
     replaced = replaced_rows(target, batch, ORDERS_KEY).count()
-    warehouse.orders.write(upsert(target, batch, ORDERS_KEY), run_id)
+    table.replace_partitions(upsert(target, batch, ORDERS_KEY), touched, run_id)
     return replaced
 
 

@@ -198,3 +198,28 @@ def test_jdbc_sources_give_the_same_fact(spark, data_dir):
     read_props = {**props, "pushDownPredicate": "false"}
     over_jdbc = SourceTables.jdbc(spark, url, read_props, partition_columns={"line_item": "order_id"}, num_partitions=3)
     assert rows_of(order_lines(over_jdbc)) == rows_of(order_lines(parquet))
+
+
+def test_upsert_rewrites_only_touched_months(spark):
+    from pyspark.sql import Row
+
+    wh = warehouse(spark)
+    base = dict(zip(ORDERS_SCHEMA.fieldNames(), EXPECTED_ORDER))
+
+    def line(order_id, variant_id, month, quantity):
+        values = {**base, "order_id": order_id, "variant_id": variant_id, "quantity": quantity,
+                  "order_date": datetime(2024, month, 15)}
+        return Row(**values)
+
+    first = [line(1, 10, 1, 1), line(2, 10, 2, 1), line(3, 10, 3, 1)]
+    upsert_orders(wh, spark.createDataFrame(first, ORDERS_SCHEMA))
+    before = dict(zip(wh.orders.partitions(), [wh.orders._manifest()[1][p] for p in wh.orders.partitions()]))
+    # Order 2 changes in place; order 3's key now arrives dated in April; order 4 is new.
+    batch = [line(2, 10, 2, 5), line(3, 10, 4, 7), line(4, 11, 4, 1)]
+    replaced = upsert_orders(wh, spark.createDataFrame(batch, ORDERS_SCHEMA))
+    after = wh.orders._manifest()[1]
+    assert replaced == 2
+    assert after["2024-01"] == before["2024-01"]
+    assert set(after) == {"2024-01", "2024-02", "2024-04"}
+    got = sorted((r["order_id"], r["variant_id"], r["quantity"]) for r in wh.orders.read().collect())
+    assert got == [(1, 10, 1), (2, 10, 5), (3, 10, 7), (4, 11, 1)]
