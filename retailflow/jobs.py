@@ -240,6 +240,10 @@ def approx_top_variants(spark, source_dir):
     return quality.approx_top_variants(_src(spark, source_dir))
 
 
+def payment_provider_spellings(spark, source_dir):
+    return quality.payment_provider_spellings(_src(spark, source_dir))
+
+
 # Jobs that maintain targets.  Each works in a fresh folder below the
 # session's checkpoint folder, starting from no targets and an empty log,
 # and returns what it wrote, read back.

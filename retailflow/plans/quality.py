@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import month_start
-from retailflow.functions.text import clean_text
+from retailflow.functions.text import clean_text, strip_whitespace
 from retailflow.operators.cleaning import ORDERS_PROFILE
 from retailflow.operators.keys import key_violations
+from retailflow.plans.orders import PAYMENT_PROVIDER
 from retailflow.schemas import ORDERS_KEY
 from retailflow.sources.tables import SourceTables
 
@@ -136,3 +137,30 @@ def approx_top_variants(src: SourceTables, support: float = 0.01) -> DataFrame:
     return counts.filter(F.col("n") >= F.lit(support * total)).select(
         "variant_id", (F.col("n") / F.lit(float(total))).alias("approx_share")
     )
+
+
+def payment_provider_spellings(src: SourceTables) -> DataFrame:
+    """Per stored provider spelling: sessions, carts and orders, and whether it counts.
+
+    Only sessions whose provider is exactly 'payu' qualify an order for the
+    fact, so spellings such as 'PayU' or 'payu ' silently exclude orders.
+    ``normalized`` is the lower-cased, stripped spelling; ``counted`` is true
+    only for the exact value.  Columns: provider_id, normalized, counted,
+    sessions, carts, orders.
+    """
+    sessions = src.payment_session.select("provider_id", "cart_id")
+    order_carts = src.shop_order.select(F.col("id").alias("order_id"), "cart_id")
+    per_cart = sessions.groupBy("provider_id", "cart_id").agg(F.count(F.lit(1)).alias("n"))
+    with_orders = per_cart.join(order_carts, "cart_id", "left")
+    return with_orders.groupBy("provider_id").agg(
+        F.sum("n").cast("bigint").alias("sessions"),
+        F.countDistinct("cart_id").alias("carts"),
+        F.countDistinct("order_id").alias("orders"),
+    ).select(
+        "provider_id",
+        F.lower(strip_whitespace(F.col("provider_id"))).alias("normalized"),
+        (F.col("provider_id") == F.lit(PAYMENT_PROVIDER)).alias("counted"),
+        "sessions",
+        "carts",
+        "orders",
+    )

@@ -8,7 +8,7 @@ source tables registered as views under their names.
 from __future__ import annotations
 
 from retailflow.plans.catalog_sql import PRODUCT_CATALOG_SQL
-from retailflow.plans.orders_sql import EXTRACT_ORDERS_SINCE_SQL, ORDER_LINES_SQL, clean_sql
+from retailflow.plans.orders_sql import EXTRACT_ORDERS_SINCE_SQL, ORDER_LINES_SQL, WS_SQL, clean_sql
 
 _F = f"WITH f AS ({ORDER_LINES_SQL})"
 _FC = f"WITH f AS ({ORDER_LINES_SQL}), c AS ({PRODUCT_CATALOG_SQL})"
@@ -194,3 +194,11 @@ SELECT variant_id, count(*) / (SELECT count(*) FROM line_item) AS approx_share
 FROM line_item WHERE variant_id IS NOT NULL GROUP BY variant_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM line_item)
 """
+
+PAYMENT_PROVIDER_SPELLINGS_SQL = f"""
+WITH pc AS (SELECT provider_id, cart_id, count(*) AS n FROM payment_session GROUP BY provider_id, cart_id)
+SELECT pc.provider_id, lower(trim(pc.provider_id, {WS_SQL})) AS normalized, pc.provider_id = 'payu' AS counted,
+       CAST(sum(pc.n) AS BIGINT) AS sessions, count(DISTINCT pc.cart_id) AS carts, count(DISTINCT o.id) AS orders
+FROM pc LEFT JOIN shop_order o ON o.cart_id = pc.cart_id
+GROUP BY pc.provider_id
+"""

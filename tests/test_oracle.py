@@ -48,7 +48,7 @@ CASES.update(
             "variant_daily_demand", "price_realization", "distributor_monthly_growth",
             "product_launch_performance", "order_total_reconciliation", "dangling_line_variants",
             "duplicate_payment_sessions", "repeated_line_items", "loyalty_monthly_activity",
-            "text_cleaning_profile", "approx_top_variants",
+            "text_cleaning_profile", "approx_top_variants", "payment_provider_spellings",
         )
     }
 )
