@@ -179,9 +179,12 @@ class VersionedTable:
             conformed.write.mode("errorifexists").parquet(target)
             written = {_WHOLE: folder}
         else:
-            conformed.withColumn(_PART, self.partition_of(conformed)).write.mode("errorifexists").partitionBy(
-                _PART
-            ).parquet(target)
+            # Range-partition on (partition value, first column) so each task
+            # writes a contiguous slice of a few partition values: few files
+            # per partition, and a large partition still spreads over tasks.
+            with_part = conformed.withColumn(_PART, self.partition_of(conformed))
+            ranged = with_part.repartitionByRange(F.col(_PART), F.col(f"`{self.schema.fields[0].name}`"))
+            ranged.write.mode("errorifexists").partitionBy(_PART).parquet(target)
             written = {part: f"{folder}/{_PART}={part}" for part in self._written_parts(target)}
         kept = {} if replaced is None else {p: f for p, f in manifest.items() if p not in replaced}
         entries = {**kept, **written}
