@@ -13,9 +13,10 @@ Join layout, chosen so each shuffle is paid once and on the narrowest rows:
   ``cart_id``) and address are joined while there is still one row per
   order, before the fan-out to lines;
 * the loyalty ledger is summed per order *before* the join (partial
-  aggregation map-side), and it and ``line_item`` join on the order id, so
-  both reuse one hash partitioning of the orders;
-* variant and product lookups come last.
+  aggregation map-side), and it and the lines join on the order id, so both
+  reuse one hash partitioning of the orders;
+* lines are semi-joined to the changed orders and pick up variant and
+  product while still narrow, before meeting the wide per-order rows.
 
 No join is forced to broadcast: Spark broadcasts a side only when its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold``, and
@@ -258,7 +259,10 @@ def extract_orders_since(
         classify_platform(ua, platform_rules).alias("platform"),
         F.col("updated_at"),
     )
-    joined = per_order.join(li, "o_id", "left").join(pv, "li_variant_id", "left").join(p, "pv_product_id", "left")
+    # Lines pick up variant and product while they are still narrow rows;
+    # only then are they joined to the wide per-order rows.
+    lines = li.join(pv, "li_variant_id", "left").join(p, "pv_product_id", "left")
+    joined = per_order.join(lines, "o_id", "left")
     pv_id = F.when(F.col("pv_product_id").isNotNull(), F.col("li_variant_id"))
     columns = [
         F.col("order_id"),
