@@ -3,13 +3,14 @@
 A ``VersionedTable`` is a folder of complete table versions plus a commit
 log::
 
-    <path>/data/v00000003-<run_id>/   one complete version, written by Spark
-    <path>/_commits/                  one small Parquet file per commit
-
-A write produces a whole new version in a folder no one reads yet; only
-after Spark has committed that folder is a row appended to ``_commits``.
-Readers take the highest committed version, so a failed or stopped write
-is never seen, and the previous version stays readable throughout.
+    <path>/data/v00000003-<run_id>/   the folders written by one version
+    <path>/_commits/v=000000000003/   that version's manifest, one small file
+
+A write produces new data folders no one reads yet; only after Spark has
+committed them is the version's manifest written.  Readers list the
+manifest folders and read only the highest, so a failed or stopped write is
+never seen, the previous version stays readable throughout, and finding
+the current version does not read the history.
 Writing a new folder also sidesteps Spark's refusal to overwrite a path the
 same job reads from, which an upsert (read old version, write new one)
 needs.
@@ -104,19 +105,41 @@ class VersionedTable:
     def _commits_path(self) -> str:
         return f"{self.path}/_commits"
 
-    def _commits(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self._commits_path, _COMMIT_SCHEMA)
+    def _committed_versions(self) -> list[int]:
+        """Version numbers with a commit folder, from a listing (no data read)."""
+        if path_exists(self.spark, self._commits_path) is False:
+            return []
+        try:
+            files = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path).inputFiles()
+        except AnalysisException as error:
+            if _is_missing_path(error):
+                return []
+            raise
+        versions = set()
+        for name in files:
+            for segment in name.split("/"):
+                if segment.startswith("v=") and segment[2:].isdigit():
+                    versions.add(int(segment[2:]))
+        return sorted(versions)
+
+    def _commit_rows(self) -> list:
+        """The rows of the latest commit; empty before the first write."""
+        versions = self._committed_versions()
+        if not versions:
+            return []
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._commits_path}/v={versions[-1]:012d}").collect()
 
     def _manifest(self) -> tuple[int, dict[str, str]]:
         """The latest version and its partition -> folder map; (0, {}) before any write."""
-        commits = self._commits()
-        if commits is None:
-            return 0, {}
-        latest = commits.agg(F.max("version").alias("v")).collect()[0]["v"]
-        if latest is None:
+        rows = self._commit_rows()
+        if not rows:
             return 0, {}
-        rows = commits.filter(F.col("version") == latest).select(_PART, "folder").collect()
-        return int(latest), {r[_PART]: r["folder"] for r in rows if r["folder"]}
+        return int(rows[0]["version"]), {r[_PART]: r["folder"] for r in rows if r["folder"]}
+
+    def latest_run_id(self) -> str | None:
+        """The run id that committed the latest version."""
+        rows = self._commit_rows()
+        return rows[0]["run_id"] if rows else None
 
     def version(self) -> int | None:
         """The latest committed version number, or ``None`` before the first write."""
@@ -193,8 +216,10 @@ class VersionedTable:
             entries = {_WHOLE: ""}
         now = utc_now()
         rows = [(version, part, folder_of, run_id, now) for part, folder_of in sorted(entries.items())]
-        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._commits_path
+        # One folder per version: creating it is the commit, and a second
+        # writer racing for the same version fails instead of overwriting.
+        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self._commits_path}/v={version:012d}"
         )
         return version
 

@@ -223,3 +223,15 @@ def test_upsert_rewrites_only_touched_months(spark):
     assert set(after) == {"2024-01", "2024-02", "2024-04"}
     got = sorted((r["order_id"], r["variant_id"], r["quantity"]) for r in wh.orders.read().collect())
     assert got == [(1, 10, 1), (2, 10, 5), (3, 10, 7), (4, 11, 1)]
+
+
+def test_replayed_stream_batch_is_skipped(spark):
+    from retailflow.streaming import upsert_order_batch
+
+    src = tables(spark, BASE)
+    wh = warehouse(spark)
+    upsert_order_batch(src, wh, src.shop_order, batch_id=7, stream_id="s")
+    version = wh.orders.version()
+    upsert_order_batch(src, wh, src.shop_order, batch_id=7, stream_id="s")
+    assert wh.orders.version() == version
+    assert rows_of(wh.orders.read()) == [EXPECTED_ORDER]
