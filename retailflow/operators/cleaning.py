@@ -64,7 +64,7 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     names = [normalize_column_name(c) for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"normalised column names collide: {names}")
-    return df.toDF(*names)
+    return df if names == df.columns else df.toDF(*names)
 
 
 def coerce_number(column: Column, target: T.DataType, source: T.DataType) -> Column:

@@ -47,9 +47,10 @@ def keep_first(
     (descending, NULLs last), so two rows tie only when they are identical
     and the survivor does not depend on input order or partitioning.
     """
-    ranked = {name for name, _ in order} | set(keys)
+    ordered = {name for name, _ in order} | set(keys)
     full_order = list(order)
     if break_ties:
-        full_order += [(name, "desc") for name in df.columns if name not in ranked]
+        full_order += [(name, "desc") for name in df.columns if name not in ordered]
     window = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order_columns(full_order))
-    return df.withColumn(_RANK, F.row_number().over(window)).filter(F.col(_RANK) == 1).drop(_RANK)
+    ranked = df.select("*", F.row_number().over(window).alias(_RANK))
+    return ranked.filter(F.col(_RANK) == 1).select(*[F.col(f"`{c}`") for c in df.columns])

@@ -58,6 +58,8 @@ def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> Da
     column is missing or has a type that cannot be read as declared.
     """
     schema = schema or SOURCE_SCHEMAS[table]
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     stored = {f.name.lower(): f for f in df.schema.fields}
     columns = []
     for field in schema.fields:
