@@ -235,3 +235,15 @@ def test_replayed_stream_batch_is_skipped(spark):
     upsert_order_batch(src, wh, src.shop_order, batch_id=7, stream_id="s")
     assert wh.orders.version() == version
     assert rows_of(wh.orders.read()) == [EXPECTED_ORDER]
+
+
+def test_jdbc_transaction_rolls_back_on_failure(spark):
+    from retailflow.sinks.jdbc import execute_statements
+
+    url = f"jdbc:derby:memory:rb_{new_run_id().replace('-', '_')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    batch = order_lines(tables(spark, BASE), "2024-03-01 00:00:00")
+    jdbc_upsert(batch, url, "orders", ORDERS_KEY, props)
+    with pytest.raises(Exception):
+        execute_statements(spark, url, props, ['DELETE FROM orders', 'INSERT INTO no_such_table VALUES (1)'])
+    assert spark.read.jdbc(url, "orders", properties=props).count() == 1
