@@ -3,7 +3,8 @@
 Runs are appended, never updated, so a failed run cannot erase the record of
 the last success.  A table's status is its latest run; the orders watermark
 is the ``last_sync_at`` of the latest *successful* orders run.  The log is
-tiny (one row per run), so reading it is a small aggregate.
+tiny (one row per run) and partitioned by table, so reading one table's
+runs is a small, pruned scan.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.schemas import SYNC_LOG_SCHEMA, SYNC_STATUS_COLUMNS
-from retailflow.sinks.files import append_parquet, as_utc_naive, read_parquet_or_none
+from retailflow.sinks.files import as_utc_naive, read_parquet_or_none
 from retailflow.session import new_run_id, utc_now
 
 DEFAULT_WATERMARK = datetime(2000, 1, 1, 0, 0, 0)
@@ -51,7 +52,8 @@ class SyncLog:
     def ensure(self) -> None:
         """Create the log folder with its declared schema if absent."""
         if read_parquet_or_none(self.spark, self.path, SYNC_LOG_SCHEMA) is None:
-            self.spark.createDataFrame([], SYNC_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            empty = self.spark.createDataFrame([], SYNC_LOG_SCHEMA).coalesce(1)
+            empty.write.mode("append").partitionBy("table_name").parquet(self.path)
 
     def record(
         self,
@@ -74,7 +76,9 @@ class SyncLog:
             run_id=run_id or new_run_id(),
         )
         row = [(rec.table_name, rec.last_sync_at, rec.rows_synced, rec.status, rec.error, rec.run_at, rec.run_id)]
-        append_parquet(self.spark.createDataFrame(row, SYNC_LOG_SCHEMA).coalesce(1), self.path)
+        run = self.spark.createDataFrame(row, SYNC_LOG_SCHEMA).coalesce(1)
+        # Partitioned by table, so reading one table's runs prunes the others.
+        run.write.mode("append").partitionBy("table_name").parquet(self.path)
         return rec
 
     def status(self) -> DataFrame:
