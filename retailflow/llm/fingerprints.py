@@ -117,6 +117,26 @@ def likeness(a: Sequence[np.ndarray], b: Sequence[np.ndarray]) -> np.ndarray:
     return np.where(union > 0, (union - differ) / np.maximum(union, 1), 1.0)
 
 
+def compare_batches(batches: Iterator[pa.RecordBatch], text_col: str, others: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """What ``compare_versions`` does, for Arrow batches within a task."""
+    texts = [text_col, *others.values()]
+    for batch in batches:
+        kept = [n for n in batch.schema.names if n not in texts]
+        for a in range(0, batch.num_rows, 200):
+            part = batch.slice(a, 200)
+            own, *rest = ([paragraph_digests(t) for t in part.column(c).to_pylist()] for c in texts)
+            columns = {n: part.column(n) for n in kept} | {"fingerprint": pa.array(Sketches(own).texts())}
+            for name, other in zip(others, rest):
+                columns[f"{name}_fingerprint"] = pa.array(Sketches(other).texts())
+                columns[f"near_{name}"] = pa.array(likeness(own, other))
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def compared_schema(kept: str, others: dict[str, str]) -> str:
+    """The columns of ``compare_batches``, after the DDL of those that are not texts."""
+    return ", ".join([kept, "fingerprint string", *(f"{n}_fingerprint string, near_{n} double" for n in others)])
+
+
 def compare_versions(df: DataFrame, text_col: str, others: dict[str, str]) -> DataFrame:
     """Compare a text in each row with other texts there.
 
@@ -124,19 +144,6 @@ def compare_versions(df: DataFrame, text_col: str, others: dict[str, str]) -> Da
     text and, for every other one, ``<name>_fingerprint`` and ``near_<name>``, the share of paragraphs that both
     have.  Equal texts have equal fingerprints.  A null text is an empty one.
     """
-    texts = [text_col, *others.values()]
-    kept = [f for f in df.schema.fields if f.name not in texts]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["fingerprint string"] + [f"{n}_fingerprint string, near_{n} double" for n in others])
-    names = [f.name for f in kept] + ["fingerprint"] + [c for n in others for c in (f"{n}_fingerprint", f"near_{n}")]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
-                own, *rest = ([paragraph_digests(t) for t in part.column(c).to_pylist()] for c in texts)
-                columns = [part.column(f.name) for f in kept] + [pa.array(Sketches(own).texts())]
-                for other in rest:
-                    columns += [pa.array(Sketches(other).texts()), pa.array(likeness(own, other))]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    return df.select(*[f.name for f in kept], *texts).mapInArrow(compare, schema)
+    texts = {text_col, *others.values()}
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name not in texts)
+    return df.mapInArrow(lambda batches: compare_batches(batches, text_col, others), compared_schema(kept, others))
