@@ -31,13 +31,14 @@ _U = np.uint64
 def paragraph_digests(text: str | None) -> np.ndarray:
     """Digests of the paragraphs of a text; the n-th copy of a paragraph counts as one of its own."""
     seen: dict[str, int] = {}
-    out = []
+    digests, copies = [], []
     for piece in _PARAGRAPH.findall(text or ""):
         piece = piece.strip()
         if piece:
             seen[piece] = copy = seen.get(piece, 0) + 1
-            out.append(xxhash.xxh3_64_intdigest(piece, copy))
-    return np.array(out, _U)
+            digests.append(xxhash.xxh3_64_intdigest(piece))
+            copies.append(copy)
+    return mix(np.array(digests, _U) ^ mix(np.array(copies, _U)))
 
 
 class Sketches:
