@@ -26,7 +26,9 @@ _NUMERIC_KINDS = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL")
 def json_field_text(json_text: Column, key: str) -> Column:
     """The text of top-level field ``key`` of ``json_text``; see the module doc."""
     path = "$['" + key.replace("'", "\\'") + "']"
-    parsed = F.try_parse_json(json_text)
+    # Within brackets, text behind the object makes the whole invalid.
+    whole = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]")))
+    parsed = F.when(whole.isNotNull(), F.try_parse_json(json_text))
     value = F.try_variant_get(parsed, path, "variant")
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(parsed, path, "string")

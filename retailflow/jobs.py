@@ -282,7 +282,7 @@ def backfill_orders(spark, source_dir):
     src = _src(spark, source_dir)
     wh = _fresh_warehouse(spark)
     sync.sync_orders(src, wh, set_aside=True, raise_errors=True)
-    sync.backfill_orders(src, wh, FULL_LOAD_START)
+    sync.backfill_orders(src, wh, FULL_LOAD_START, raise_errors=True)
     return wh.orders.read()
 
 

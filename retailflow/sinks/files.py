@@ -79,6 +79,18 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType) -
         raise
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``; none if it does not exist.
+
+    Only names are listed, and a failure to list is an error, not an empty folder.
+    """
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 class VersionedTable:
     """A Parquet table whose every write is a new, atomically committed version.
 
@@ -105,29 +117,21 @@ class VersionedTable:
     def _commits_path(self) -> str:
         return f"{self.path}/_commits"
 
-    def _committed_versions(self) -> list[int]:
-        """Version numbers with a commit folder, from a listing (no data read)."""
-        if path_exists(self.spark, self._commits_path) is False:
-            return []
-        try:
-            files = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path).inputFiles()
-        except AnalysisException as error:
-            if _is_missing_path(error):
-                return []
-            raise
-        versions = set()
-        for name in files:
-            for segment in name.split("/"):
-                if segment.startswith("v=") and segment[2:].isdigit():
-                    versions.add(int(segment[2:]))
-        return sorted(versions)
+    def _commit_versions(self) -> list[int]:
+        """Version numbers with a commit folder, finished or not, the latest first."""
+        names = child_names(self.spark, self._commits_path)
+        return sorted((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), reverse=True)
 
     def _commit_rows(self) -> list:
-        """The rows of the latest commit; empty before the first write."""
-        versions = self._committed_versions()
-        if not versions:
-            return []
-        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._commits_path}/v={versions[-1]:012d}").collect()
+        """The rows of the latest finished commit; empty before the first write.
+
+        A run that stopped while committing leaves a folder without a manifest file, which is passed over.
+        """
+        for version in self._commit_versions():
+            folder = f"{self._commits_path}/v={version:012d}"
+            if any(n.startswith("part-") for n in child_names(self.spark, folder)):
+                return self.spark.read.schema(_COMMIT_SCHEMA).parquet(folder).collect()
+        return []
 
     def _manifest(self) -> tuple[int, dict[str, str]]:
         """The latest version and its partition -> folder map; (0, {}) before any write."""
@@ -193,8 +197,8 @@ class VersionedTable:
 
     def _commit(self, df: DataFrame, run_id: str | None, replaced: set[str] | None) -> int:
         run_id = run_id or new_run_id()
-        current, manifest = self._manifest()
-        version = current + 1
+        _, manifest = self._manifest()
+        version = max(self._commit_versions(), default=0) + 1
         folder = f"v{version:08d}-{run_id}"
         target = f"{self.path}/data/{folder}"
         conformed = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema.fields])
@@ -216,8 +220,7 @@ class VersionedTable:
             entries = {_WHOLE: ""}
         now = utc_now()
         rows = [(version, part, folder_of, run_id, now) for part, folder_of in sorted(entries.items())]
-        # One folder per version: creating it is the commit, and a second
-        # writer racing for the same version fails instead of overwriting.
+        # The manifest file is the commit. A target has one writer at a time.
         self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             f"{self._commits_path}/v={version:012d}"
         )
@@ -225,21 +228,8 @@ class VersionedTable:
 
     def _written_parts(self, folder: str) -> set[str]:
         """Partition values present in a folder written with partitionBy."""
-        try:
-            files = self.spark.read.parquet(folder).inputFiles()
-        except AnalysisException:
-            return set()
-        parts = set()
-        for name in files:
-            for segment in name.split("/"):
-                if segment.startswith(f"{_PART}="):
-                    parts.add(unquote(segment[len(_PART) + 1:]))
-        return parts
-
-
-def append_parquet(df: DataFrame, path: str) -> None:
-    """Append ``df`` to a Parquet folder; Spark adds the files at job commit."""
-    df.write.mode("append").parquet(path)
+        prefix = f"{_PART}="
+        return {unquote(n[len(prefix):]) for n in child_names(self.spark, folder) if n.startswith(prefix)}
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

@@ -80,22 +80,9 @@ def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> Da
     return df.select(*columns)
 
 
-# Stored schemas already read in this process, per session and path.  A
-# schema is inferred (footers read) once; later reads pass it to the reader.
-_STORED_SCHEMAS: dict[tuple[int, str], T.StructType] = {}
-
-
 def read_source(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read ``{base_dir}/{table}.parquet`` conformed to its declared schema."""
-    path = f"{base_dir.rstrip('/')}/{table}.parquet"
-    key = (id(spark), path)
-    stored = _STORED_SCHEMAS.get(key)
-    if stored is None:
-        raw = spark.read.parquet(path)
-        _STORED_SCHEMAS[key] = raw.schema
-    else:
-        raw = spark.read.schema(stored).parquet(path)
-    return conform(raw, table)
+    return conform(spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet"), table)
 
 
 class SourceTables(Mapping[str, DataFrame]):

@@ -20,6 +20,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailflow.operators.keys import (
     KeyViolation,
@@ -33,7 +34,7 @@ from retailflow.plans.catalog import product_catalog
 from retailflow.plans.orders import clean_order_lines, extract_orders_since
 from retailflow.schemas import ORDER_COLUMNS, ORDERS_KEY, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 from retailflow.session import checkpoint_root, ensure_utc, new_run_id, utc_now
-from retailflow.sinks.files import VersionedTable, append_parquet, remove_own_folder, stage
+from retailflow.sinks.files import VersionedTable, read_parquet_or_none, remove_own_folder, stage
 from retailflow.sources.tables import SourceTables
 from retailflow.sync.log import FAILED, SUCCESS, SyncLog
 
@@ -65,12 +66,20 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """Every set-aside order line, with the run that set it aside."""
-        from retailflow.sinks.files import read_parquet_or_none
-        from pyspark.sql import types as T
-
         schema = T.StructType(ORDERS_SCHEMA.fields + [T.StructField("run_id", T.StringType(), True)])
         df = read_parquet_or_none(self.spark, self.quarantine_path, schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        if df is None:
+            return self.spark.createDataFrame([], schema)
+        # A retry or a backfill sets the same rows aside again; the latest run stands for all.
+        return df.groupBy(*ORDERS_SCHEMA.names).agg(F.max("run_id").alias("run_id"))
+
+    def set_aside(self, rows: DataFrame, run_id: str) -> None:
+        """Keep order lines without a full key, in a folder of the run's own.
+
+        A run that is repeated under the same id writes its folder anew, so a
+        stop while writing loses nothing and repeats nothing.
+        """
+        rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{self.quarantine_path}/run={run_id}")
 
 
 @dataclass
@@ -131,7 +140,9 @@ def sync_orders(
         if batch_rows == 0:
             warehouse.orders.create_if_absent()
             metrics.update(rows_set_aside=0, rows_replaced=0, rows_loaded=0)
-            rec = warehouse.log.record("orders", 0, SUCCESS, None, watermark, run_at, run_id)
+            # A backfill's start time must not become the watermark.
+            stored = watermark if since is None else warehouse.log.watermark("orders")
+            rec = warehouse.log.record("orders", 0, SUCCESS, None, stored, run_at, run_id)
             return SyncResult("orders", SUCCESS, 0, rec.last_sync_at, None, run_id, metrics)
 
         keyed, unkeyed = split_null_keys(batch.drop("updated_at"), ORDERS_KEY)
@@ -141,7 +152,7 @@ def sync_orders(
         # The batch holds one row per key by construction (clean_order_lines),
         # so only NULL keys need handling here.
         if set_aside_rows:
-            append_parquet(unkeyed.withColumn("run_id", F.lit(run_id)), warehouse.quarantine_path)
+            warehouse.set_aside(unkeyed, run_id)
 
         metrics["rows_set_aside"] = set_aside_rows
         metrics["rows_replaced"] = upsert_orders(warehouse, keyed, run_id, validated=True)
@@ -188,7 +199,7 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame, run_id: str | None = N
 
 
 def _record_failure(warehouse: Warehouse, table: str, error: Exception, run_at, run_id):
-    message = f"{type(error).__name__}: {error}"[:4000]
+    message = f"{type(error).__name__}: {error}"
     try:
         return warehouse.log.record(table, 0, FAILED, message, None, run_at, run_id)
     except Exception:
@@ -196,14 +207,14 @@ def _record_failure(warehouse: Warehouse, table: str, error: Exception, run_at,
 
 
 def backfill_orders(
-    src: SourceTables, warehouse: Warehouse, start: datetime, run_at: datetime | None = None
+    src: SourceTables, warehouse: Warehouse, start: datetime, run_at: datetime | None = None, raise_errors: bool = False
 ) -> SyncResult:
     """Reload orders changed after ``start``, ignoring the stored watermark.
 
     Null-key rows are set aside; rows of the target whose key is not in the
     batch are kept.  Idempotent.
     """
-    return sync_orders(src, warehouse, set_aside=True, since=start, run_at=run_at)
+    return sync_orders(src, warehouse, set_aside=True, since=start, run_at=run_at, raise_errors=raise_errors)
 
 
 def refresh_products(
