@@ -19,7 +19,7 @@ from .license_texts import KNOWN_TEXTS
 
 #: Spellings that make no difference to a licence, each with the one used in canonical texts.
 SAME_SPELLINGS = {
-    "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense", "sub-license": "sublicense",
+    "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense", "sub-license": "sublicense",
     "non commercial": "noncommercial", "non-commercial": "noncommercial", "favour": "favor", "modelled": "modeled", "honour": "honor",
     "authorisation": "authorization", "organisation": "organization", "copyright owner": "copyright holder", "merchantibility": "merchantability",
     "per cent": "percent", "whilst": "while", "wilful": "willful", "fulfil": "fulfill", "centre": "center", "programme": "program",

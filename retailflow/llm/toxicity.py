@@ -77,7 +77,7 @@ def _without_marks(texts):
     return texts._replace(data=_MARKS[texts.data])
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epochs: int = 12, seed: int = 7) -> FactorizationMachine:
+def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epochs: int = 12, min_steps: int = 600, seed: int = 7) -> FactorizationMachine:
     """Fit by stochastic gradient descent with step sizes per parameter.
 
     Terms in fewer than three of the texts are left out, and those whose share of positive texts is within
@@ -101,6 +101,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epo
     v = rng.normal(0, 0.01, (len(names), factors))
     w_seen, v_seen, b_seen = np.full(len(names), 1e-6), np.full((len(names), factors), 1e-6), 1e-6
     rate, decay, size = 0.1, 1e-3, 256
+    epochs = max(epochs, -(-min_steps * size // max(len(terms), size)))
     for _ in range(epochs if len(names) else 0):
         order = rng.permutation(len(terms))
         for batch in np.array_split(order, max(1, len(order) // size)):
