@@ -44,6 +44,19 @@ def line_amount(unit_price: Column, quantity: Column) -> Column:
     return checked_decimal(exact, 11, 2, "line_item_amount")
 
 
+def checked_line_amount(minor: Column, highest_price: Column, highest_minor: Column) -> Column:
+    """``minor / 100`` as decimal(11,2), for one line that stands for several.
+
+    Fails as ``line_amount`` would for any of them: ``highest_price`` and
+    ``highest_minor`` are their greatest absolute unit price and amount.
+    """
+    hundred = F.lit(100).cast("decimal(3,0)")
+    in_range = (checked_decimal(highest_price, 10, 2, "unit_price") >= 0) & (
+        checked_decimal(highest_minor / hundred, 11, 2, "line_item_amount") >= 0
+    )
+    return F.when(in_range, (minor / hundred).cast(AMOUNT_TYPE))
+
+
 def order_total(amount: Column, discount: Column) -> Column:
     """``(amount or 0) + (discount or 0)``, over 100, as decimal(11,2).
 

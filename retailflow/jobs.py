@@ -84,7 +84,7 @@ def order_lines(spark, source_dir):
 
 
 def order_key_violations(spark, source_dir):
-    return quality.order_key_violations(orders.extract_orders_since(_src(spark, source_dir)))
+    return quality.order_key_violations(_src(spark, source_dir))
 
 
 # Catalogue.

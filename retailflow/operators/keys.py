@@ -26,14 +26,16 @@ def null_key_condition(keys: Sequence[str]):
     return cond
 
 
-def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_violations(df: DataFrame, keys: Sequence[str], rows: str | None = None) -> DataFrame:
     """One row per key group that has a NULL key column or more than one row.
 
     Groups compare NULLs as equal.  Columns: the key columns, ``rows`` (the
     group's row count) and ``problem``: ``null_key`` when a key column is
     NULL, else ``duplicate_key``.  An empty result means the keys are valid.
+    If ``df`` is already counted, ``rows`` names the column with the counts.
     """
-    grouped = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.count(F.lit(1)).alias("rows"))
+    counted = F.sum(rows) if rows else F.count(F.lit(1))
+    grouped = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(counted.alias("rows"))
     has_null = null_key_condition(keys)
     return grouped.filter(has_null | (F.col("rows") > 1)).select(
         *keys,

@@ -16,7 +16,10 @@ Join layout, chosen so each shuffle is paid once and on the narrowest rows:
   aggregation map-side), and it and the lines join on the order id, so both
   reuse one hash partitioning of the orders;
 * lines are semi-joined to the changed orders and pick up variant and
-  product while still narrow, before meeting the wide per-order rows.
+  product while still narrow, before meeting the wide per-order rows;
+* the fact keeps the best session of an order and the best line of an order
+  and variant before these meet, so no joined row is shuffled again and a
+  report carries only the columns it needs.
 
 No join is forced to broadcast: Spark broadcasts a side only when its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold``, and
@@ -28,14 +31,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import DEFAULT_ZONE, next_day, utc_wall_time
 from retailflow.functions.json import json_field_text
-from retailflow.functions.money import line_amount, order_total
+from retailflow.functions.money import checked_line_amount, line_amount, order_total
 from retailflow.functions.platform import DEFAULT_PLATFORM_RULES, classify_platform
-from retailflow.operators.cleaning import ORDERS_PROFILE, clean_table
+from retailflow.operators.cleaning import ORDERS_PROFILE, clean_columns
+from retailflow.operators.dedup import keep_first
 from retailflow.schemas import ORDER_COLUMNS
 from retailflow.sources.tables import SourceTables
 
@@ -170,136 +174,148 @@ def dispatch_delivery_dates(src: SourceTables, zone: str = DEFAULT_ZONE) -> Data
     )
 
 
-def extract_orders_since(
-    src: SourceTables,
-    watermark: datetime | str = DEFAULT_WATERMARK,
-    zone: str = DEFAULT_ZONE,
-    platform_rules=DEFAULT_PLATFORM_RULES,
-    keep_updated_at: bool = False,
-) -> DataFrame:
-    """The raw denormalised order-line extract since ``watermark``.
+def _order_sessions(src: SourceTables, watermark: datetime | str, zone: str, platform_rules) -> DataFrame:
+    """Everything the extract says about an order: one row per eligible order and payu session row.
 
-    One row per eligible order x payu session row x line (an order without
-    lines gives one row with NULL line values), with left lookups of variant,
-    product, address, cart and summed loyalty discount; soft-deleted
-    catalogue rows are included.  Values are raw (not cleaned).  With
-    ``keep_updated_at`` the order's ``updated_at`` is kept as a 21st column,
-    which the sync uses to advance its watermark.
+    Keyed and hash-partitioned by the order's id (``o_id``), on which the
+    ledger and the lines join.
     """
     o = changed_orders(src, watermark).select(
         F.col("id").alias("o_id"),
-        F.col("display_id"),
-        F.col("customer_id"),
-        F.col("billing_address_id"),
-        F.col("distributor_name"),
-        F.col("cart_id"),
-        F.col("created_at"),
-        F.col("updated_at"),
-        F.col("shipped_at"),
-        F.col("delivered_at"),
-    )
-    c = retailers(src).select(
-        F.col("id").alias("customer_id"), "first_name", "phone", "ts_pincode"
+        "display_id",
+        "customer_id",
+        "billing_address_id",
+        "distributor_name",
+        "cart_id",
+        "created_at",
+        "updated_at",
+        "shipped_at",
+        "delivered_at",
     )
+    c = retailers(src).select(F.col("id").alias("customer_id"), "first_name", "phone", "ts_pincode")
     ps = payu_sessions(src).select("cart_id", F.col("amount").alias("ps_amount"), F.col("data").alias("ps_data"))
-    ct = src.cart.select(F.col("id").alias("cart_id"), F.col("context"))
+    ct = src.cart.select(F.col("id").alias("cart_id"), "context")
     a = src.address.select(F.col("id").alias("billing_address_id"), "city", "province")
-    ll = src.loyalty_ledger.select(F.col("reference_id").alias("o_id"), F.col("discount_value"))
-    li = src.line_item.select(
-        F.col("order_id").alias("o_id"),
-        F.col("variant_id").alias("li_variant_id"),
-        F.col("description"),
-        F.col("quantity"),
-        F.col("unit_price"),
+    # Only the changed orders' ledger entries enter the sum: on an incremental
+    # run the semi-join keeps a small batch from shuffling the whole ledger,
+    # and on a full load it is the shuffle the join needs anyway.
+    ll = (
+        src.loyalty_ledger.select(F.col("reference_id").alias("o_id"), "discount_value")
+        .join(o.select("o_id"), "o_id", "left_semi")
+        .groupBy("o_id")
+        .agg(F.sum("discount_value").cast("bigint").alias("discount_value"))
     )
-    pv = src.product_variant.select(F.col("id").alias("li_variant_id"), F.col("product_id").alias("pv_product_id"))
-    p = src.product.select(F.col("id").alias("pv_product_id"), F.col("id").alias("p_id"), F.col("ts_style"))
-
-    # One row per order and payu session, hash-partitioned by the order id:
-    # the ledger and line joins below are on that key, so they reuse this
-    # partitioning, and the per-order columns (JSON fields, dates, total)
-    # are computed here, once per order and session, before the fan-out.
-    per_order = (
+    joined = (
         o.join(c, "customer_id", "inner")
         .join(ps, "cart_id", "inner")
         .join(ct, "cart_id", "left")
         .join(a, "billing_address_id", "left")
         .repartition("o_id")
+        .join(ll, "o_id", "left")
     )
-    # Only the changed orders' ledger entries and lines are read into the
-    # joins: on an incremental run the semi-joins keep a small batch from
-    # shuffling the whole ledger and line table, and on a full load they are
-    # the same shuffles the joins need anyway (all keyed on the order id).
-    # The ids come straight from the filtered order scan, a superset of the
-    # qualifying orders, so the order-side joins are not computed twice.
-    changed_ids = o.select("o_id")
-    ll = (
-        ll.join(changed_ids, "o_id", "left_semi")
-        .groupBy("o_id")
-        .agg(F.sum("discount_value").cast("bigint").alias("discount_value"))
-    )
-    li = li.join(changed_ids, "o_id", "left_semi")
-    per_order = per_order.join(ll, "o_id", "left")
-    ua = json_field_text(F.col("context"), "user_agent")
-    per_order = per_order.select(
-        F.col("o_id"),
+    return joined.select(
+        "o_id",
         F.col("display_id").alias("order_id"),
         utc_wall_time(F.col("created_at")).alias("order_date"),
         next_day(F.col("shipped_at"), zone).alias("dispatch_date"),
         next_day(F.col("delivered_at"), zone).alias("delivered_date"),
-        F.col("customer_id"),
+        "customer_id",
         F.col("first_name").alias("retailer_name"),
         F.col("phone").alias("contact"),
         F.col("distributor_name").alias("distributor"),
         order_total(F.col("ps_amount"), F.col("discount_value")).alias("total_amount"),
         json_field_text(F.col("ps_data"), "mode").alias("mode"),
-        F.col("city"),
-        F.col("province"),
-        F.col("ts_pincode"),
-        classify_platform(ua, platform_rules).alias("platform"),
-        F.col("updated_at"),
+        "city",
+        "province",
+        "ts_pincode",
+        classify_platform(json_field_text(F.col("context"), "user_agent"), platform_rules).alias("platform"),
+        "updated_at",
     )
-    # Lines pick up variant and product while they are still narrow rows;
-    # only then are they joined to the wide per-order rows.
-    lines = li.join(pv, "li_variant_id", "left").join(p, "pv_product_id", "left")
-    joined = per_order.join(lines, "o_id", "left")
-    pv_id = F.when(F.col("pv_product_id").isNotNull(), F.col("li_variant_id"))
-    columns = [
-        F.col("order_id"),
-        F.col("order_date"),
-        F.col("dispatch_date"),
-        F.col("delivered_date"),
-        F.col("customer_id"),
-        F.col("retailer_name"),
-        F.col("contact"),
-        F.col("ts_style").alias("style"),
-        pv_id.alias("variant_id"),
-        F.col("p_id").alias("product_id"),
+
+
+def _changed_lines(src: SourceTables, watermark: datetime | str) -> DataFrame:
+    """Lines of the changed orders with their variant, if it exists.
+
+    The ids come straight from the filtered order scan, a superset of the
+    eligible orders, so the order-side joins are not computed twice.
+    """
+    changed_ids = changed_orders(src, watermark).select(F.col("id").alias("o_id"))
+    lines = src.line_item.select(
+        F.col("order_id").alias("o_id"),
+        F.col("variant_id").alias("line_variant_id"),
         F.col("description").alias("size"),
         F.col("quantity").cast("bigint").alias("quantity"),
-        F.col("distributor"),
-        line_amount(F.col("unit_price"), F.col("quantity")).alias("line_item_amount"),
-        F.col("total_amount"),
-        F.col("mode"),
-        F.col("city"),
-        F.col("province"),
-        F.col("ts_pincode"),
-        F.col("platform"),
-    ]
-    if keep_updated_at:
-        columns.append(F.col("updated_at"))
-    return joined.select(*columns)
+        "unit_price",
+    ).join(changed_ids, "o_id", "left_semi")
+    variants = src.product_variant.select(
+        F.col("id").alias("line_variant_id"), F.col("id").alias("variant_id"), F.col("product_id").alias("of_product")
+    )
+    return lines.join(variants, "line_variant_id", "left").drop("line_variant_id")
 
 
-def clean_order_lines(extract: DataFrame) -> DataFrame:
-    """Clean an order-line extract and keep one row per (order_id, variant_id).
+def _with_product(lines: DataFrame, src: SourceTables) -> DataFrame:
+    """``lines`` with the id and style of their product, if it exists."""
+    products = src.product.select(
+        F.col("id").alias("of_product"), F.col("id").alias("product_id"), F.col("ts_style").alias("style")
+    )
+    return lines.join(products, "of_product", "left").drop("of_product")
+
 
-    Text columns are stripped and sentinel strings nulled; the survivor of a
-    key is the row with the greatest quantity, then line amount, total,
-    size and mode (NULLs last).  An ``updated_at`` column, if present, is
-    carried through untouched.
+def extract_orders_since(
+    src: SourceTables,
+    watermark: datetime | str = DEFAULT_WATERMARK,
+    zone: str = DEFAULT_ZONE,
+    platform_rules=DEFAULT_PLATFORM_RULES,
+) -> DataFrame:
+    """The raw denormalised order-line extract since ``watermark``.
+
+    One row per eligible order x payu session row x line (an order without
+    lines gives one row with NULL line values), with left lookups of variant,
+    product, address, cart and summed loyalty discount; soft-deleted
+    catalogue rows are included.  Values are raw (not cleaned).
     """
-    return clean_table(extract, ORDERS_PROFILE)
+    sessions = _order_sessions(src, watermark, zone, platform_rules)
+    lines = _with_product(_changed_lines(src, watermark), src)
+    return (
+        sessions.join(lines, "o_id", "left")
+        .withColumn("line_item_amount", line_amount(F.col("unit_price"), F.col("quantity")))
+        .select(*ORDER_COLUMNS)
+    )
+
+
+def extracted_keys(src: SourceTables, watermark: datetime | str = DEFAULT_WATERMARK) -> DataFrame:
+    """The keys of the extract's rows with their number of rows, without building the rows.
+
+    Columns: order_id, variant_id, rows.
+    """
+    orders = eligible_orders(src, watermark).select(
+        F.col("id").alias("o_id"), F.col("display_id").alias("order_id"), "payu_sessions"
+    )
+    lines = _changed_lines(src, watermark).groupBy("o_id", "variant_id").agg(F.count(F.lit(1)).alias("lines"))
+    return orders.join(lines, "o_id", "left").select(
+        "order_id", "variant_id", (F.col("payu_sessions") * F.coalesce("lines", F.lit(1))).alias("rows")
+    )
+
+
+def _best_lines(lines: DataFrame) -> DataFrame:
+    """Per order and variant the line with the greatest quantity, then amount, then size (NULLs last).
+
+    ``highest_price`` and ``highest_minor`` are the greatest absolute unit
+    price and amount of all its lines, for the range checks of orders that
+    turn out to be eligible; ``lines`` is their number.  Hash-partitioned by
+    the order's id, on which the orders join.
+    """
+    price = F.col("unit_price").cast("decimal(19,0)")
+    minor = price * F.col("quantity").cast("decimal(10,0)")
+    best = lines.repartition("o_id").groupBy("o_id", "variant_id").agg(
+        F.max("product_id").alias("product_id"),  # the same on all lines of a variant
+        F.max("style").alias("style"),
+        F.max(F.struct("quantity", minor.alias("minor"), "size")).alias("best"),
+        F.max(F.abs(price)).alias("highest_price"),
+        F.max(F.abs(minor)).alias("highest_minor"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return best.select("*", "best.*").drop("best")
 
 
 def order_lines(
@@ -308,12 +324,37 @@ def order_lines(
     zone: str = DEFAULT_ZONE,
     platform_rules=DEFAULT_PLATFORM_RULES,
     keep_updated_at: bool = False,
+    keep_source_rows: bool = False,
 ) -> DataFrame:
-    """The cleaned order-line fact since ``watermark``: unique (order_id, variant_id)."""
-    extract = extract_orders_since(src, watermark, zone, platform_rules, keep_updated_at)
-    cleaned = clean_order_lines(extract)
-    columns = list(ORDER_COLUMNS) + (["updated_at"] if keep_updated_at else [])
-    return cleaned.select(*columns)
+    """The cleaned order-line fact since ``watermark``: unique (order_id, variant_id).
+
+    Text columns are stripped and sentinel strings nulled.  Of the extract's
+    rows with one key, the one with the greatest quantity, then line amount,
+    total, size and mode stays (NULLs last).  Quantity, amount and size belong
+    to the line, total and mode to the payment session, and an order's
+    sessions meet all its lines; so the best session per order and the best
+    line per order and variant are found apart, before they are joined, and
+    the joined rows need no further shuffle.
+
+    ``keep_updated_at`` adds the order's ``updated_at``, which the sync uses
+    to advance its watermark; ``keep_source_rows`` adds ``source_rows``, the
+    number of extract rows that the row stands for.
+    """
+    sessions = clean_columns(_order_sessions(src, watermark, zone, platform_rules), ORDERS_PROFILE)
+    if keep_source_rows:
+        sessions = sessions.withColumn("sessions", F.count(F.lit(1)).over(Window.partitionBy("o_id")))
+    sessions = keep_first(sessions, ["o_id"], [("total_amount", "desc"), ("mode", "desc")], break_ties=False)
+    lines = _best_lines(clean_columns(_with_product(_changed_lines(src, watermark), src), ORDERS_PROFILE))
+    facts = sessions.join(lines, "o_id", "left").withColumn(
+        "line_item_amount", checked_line_amount(F.col("minor"), F.col("highest_price"), F.col("highest_minor"))
+    )
+    columns = [*ORDER_COLUMNS]
+    if keep_updated_at:
+        columns.append("updated_at")
+    if keep_source_rows:
+        facts = facts.withColumn("source_rows", F.col("sessions") * F.coalesce("lines", F.lit(1)))
+        columns.append("source_rows")
+    return facts.select(*columns)
 
 
 def excluded_orders(src: SourceTables, watermark: datetime | str = DEFAULT_WATERMARK) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Each check is a grouped aggregate or an anti-join over whole tables; the
 result lists only the offending groups, so it is small when the data is
-clean.  Distinct whole rows are counted on a struct of all columns, which
-groups NULL fields as equal (``count(DISTINCT a, b)`` would skip any row
-with a NULL).
+clean.  Repeats are found by grouping on all columns first, which treats
+NULLs as equal and leaves one row per distinct one.
 """
 
 from __future__ import annotations
@@ -16,54 +15,48 @@ from retailflow.functions.dates import month_start
 from retailflow.functions.text import clean_text, strip_whitespace
 from retailflow.operators.cleaning import ORDERS_PROFILE
 from retailflow.operators.keys import key_violations
-from retailflow.plans.orders import PAYMENT_PROVIDER
+from retailflow.plans.orders import PAYMENT_PROVIDER, extracted_keys
 from retailflow.schemas import ORDERS_KEY
 from retailflow.sources.tables import SourceTables
 
 
-def _whole_row(df: DataFrame):
-    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
-
-
-def order_key_violations(batch: DataFrame) -> DataFrame:
-    """NULL and repeated (order_id, variant_id) keys of an order-line batch."""
-    return key_violations(batch, ORDERS_KEY)
+def order_key_violations(src: SourceTables) -> DataFrame:
+    """NULL and repeated (order_id, variant_id) keys of the order-line extract."""
+    return key_violations(extracted_keys(src), ORDERS_KEY, rows="rows")
 
 
 def dangling_line_variants(src: SourceTables) -> DataFrame:
-    """Line variants that are NULL or name no variant row, with lines and orders."""
-    li = src.line_item.select("order_id", "variant_id")
-    variants = src.product_variant.select(F.col("id").alias("variant_id"))
-    dangling = li.join(variants, "variant_id", "left_anti")
-    return dangling.groupBy("variant_id").agg(
+    """Line variants that are NULL or name no variant row, with lines and orders.
+
+    Lines are counted per variant first, so a variant on many lines meets the
+    variant table as one row.
+    """
+    used = src.line_item.groupBy("variant_id").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("orders")
     )
+    return used.join(src.product_variant.select(F.col("id").alias("variant_id")), "variant_id", "left_anti")
 
 
 def duplicate_payment_sessions(src: SourceTables) -> DataFrame:
     """Carts with several payment-session rows: repeats versus separate attempts."""
     ps = src.payment_session
-    grouped = ps.groupBy("cart_id").agg(
-        F.count(F.lit(1)).alias("session_rows"),
+    distinct = ps.groupBy(*ps.columns).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = distinct.groupBy("cart_id").agg(
+        F.sum("copies").alias("session_rows"),
         F.countDistinct("id").alias("distinct_sessions"),
-        F.count(F.when(F.col("provider_id") == "payu", F.lit(1))).alias("payu_rows"),
-        F.countDistinct(_whole_row(ps)).alias("distinct_rows"),
-    )
-    return grouped.filter(F.col("session_rows") > 1).select(
-        "cart_id",
-        "session_rows",
-        "distinct_sessions",
-        "payu_rows",
-        (F.col("session_rows") - F.col("distinct_rows")).alias("exact_repeats"),
+        F.coalesce(F.sum(F.when(F.col("provider_id") == PAYMENT_PROVIDER, F.col("copies"))), F.lit(0)).alias("payu_rows"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"),
     )
+    return grouped.filter(F.col("session_rows") > 1)
 
 
 def repeated_line_items(src: SourceTables) -> DataFrame:
     """(order, variant) pairs on more than one line before deduplication."""
     li = src.line_item
-    grouped = li.groupBy("order_id", "variant_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(_whole_row(li)).alias("distinct_rows"),
+    distinct = li.groupBy(*li.columns).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = distinct.groupBy("order_id", "variant_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.countDistinct("quantity").alias("distinct_quantities"),
         F.max("quantity").cast("bigint").alias("max_quantity"),
     )

@@ -219,17 +219,19 @@ def variant_daily_demand(facts: DataFrame) -> DataFrame:
 
 
 def price_realization(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per variant: charged line value against quantity x current base price."""
-    priced = facts.join(catalog.select("variant_id", "price"), "variant_id", "inner").filter(
-        F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("line_item_amount").isNotNull()
-    )
-    agg = priced.groupBy("variant_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        _quantity().alias("quantity"),
-        _revenue().alias("charged"),
-        F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("price")).cast("decimal(38,2)").alias("list_value"),
+    """Per variant: charged line value against quantity x current base price.
+
+    Lines are summed per variant before the one price of each variant joins.
+    """
+    sold = (
+        facts.filter(F.col("quantity").isNotNull() & F.col("line_item_amount").isNotNull())
+        .groupBy("variant_id")
+        .agg(F.count(F.lit(1)).alias("lines"), _quantity().alias("quantity"), _revenue().alias("charged"))
     )
-    return agg.withColumn(
+    prices = catalog.filter(F.col("price").isNotNull()).select("variant_id", "price")
+    priced = sold.join(prices, "variant_id", "inner")
+    list_value = (F.col("quantity").cast("decimal(20,0)") * F.col("price")).cast("decimal(38,2)")
+    return priced.select("variant_id", "lines", "quantity", "charged", list_value.alias("list_value")).withColumn(
         "realization",
         F.when(F.col("list_value") != 0, F.col("charged").cast("double") / F.col("list_value").cast("double")),
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from retailflow.operators.keys import (
     upsert,
 )
 from retailflow.plans.catalog import product_catalog
-from retailflow.plans.orders import clean_order_lines, extract_orders_since
+from retailflow.plans.orders import order_lines
 from retailflow.schemas import ORDER_COLUMNS, ORDERS_KEY, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 from retailflow.session import checkpoint_root, ensure_utc, new_run_id, utc_now
 from retailflow.sinks.files import VersionedTable, read_parquet_or_none, remove_own_folder, stage
@@ -124,18 +124,15 @@ def sync_orders(
         warehouse.log.ensure()
         if watermark is None:
             watermark = warehouse.log.watermark("orders")
-        observed = Observation(f"orders_extract_{run_id.replace('-', '_')}")
-        extract = extract_orders_since(src, watermark, keep_updated_at=True).observe(
-            observed, F.count(F.lit(1)).alias("rows")
-        )
-        batch = stage(clean_order_lines(extract).select(*ORDER_COLUMNS, "updated_at"), staging)
-        metrics["rows_extracted"] = int(observed.get["rows"])
+        batch = stage(order_lines(src, watermark, keep_updated_at=True, keep_source_rows=True), staging)
         stats = batch.agg(
             F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum("source_rows"), F.lit(0)).alias("extracted"),
             F.count(F.when(null_key_condition(ORDERS_KEY), F.lit(1))).alias("unkeyed"),
             F.max("updated_at").cast("timestamp_ntz").alias("watermark"),
         ).collect()[0]
         batch_rows, set_aside_rows, new_watermark = int(stats["rows"]), int(stats["unkeyed"]), stats["watermark"]
+        metrics["rows_extracted"] = int(stats["extracted"])
         metrics["duplicates_dropped"] = metrics["rows_extracted"] - batch_rows
         if batch_rows == 0:
             warehouse.orders.create_if_absent()
@@ -145,11 +142,11 @@ def sync_orders(
             rec = warehouse.log.record("orders", 0, SUCCESS, None, stored, run_at, run_id)
             return SyncResult("orders", SUCCESS, 0, rec.last_sync_at, None, run_id, metrics)
 
-        keyed, unkeyed = split_null_keys(batch.drop("updated_at"), ORDERS_KEY)
+        keyed, unkeyed = split_null_keys(batch.select(*ORDER_COLUMNS), ORDERS_KEY)
         if set_aside_rows and not set_aside:
             warehouse.orders.create_if_absent()
             raise KeyViolation(f"batch has {set_aside_rows} rows with a NULL order_id or variant_id")
-        # The batch holds one row per key by construction (clean_order_lines),
+        # The batch holds one row per key by construction (order_lines),
         # so only NULL keys need handling here.
         if set_aside_rows:
             warehouse.set_aside(unkeyed, run_id)

@@ -238,3 +238,24 @@ def test_law_result_independent_of_partitioning(spark):
     assert one == other
     keys = [(r[0], r[8]) for r in one]
     assert len(keys) == len(set(keys))
+
+
+def test_range_checks_cover_lines_that_a_better_line_replaces(spark):
+    lines = [(1, 10, "M", 3, 19999), (1, 10, "M", 1, 10**8)]
+    with pytest.raises((PySparkException, Py4JJavaError), match="unit_price out of range"):
+        orders_of(spark, shop(line_item=lines))
+    # Lines of orders that do not enter the fact are not checked.
+    assert orders_of(spark, shop(line_item=lines, payment_session=[])) == []
+
+
+def test_best_session_meets_best_line_and_source_rows_count_all(spark):
+    sessions = [(1, 1, "payu", 100, '{"mode":"UPI"}'), (2, 1, "payu", 900, '{"mode":"CC"}')]
+    lines = [(1, 10, "L", 2, 100), (1, 10, "M", 2, 100), (1, 99, "S", 1, 100), (1, None, "S", 5, 100)]
+    facts = order_lines(
+        tables(spark, shop(payment_session=sessions, line_item=lines, loyalty_ledger=[])), W, keep_source_rows=True
+    )
+    got = facts.select("variant_id", "size", "quantity", "total_amount", "mode", "source_rows").collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (10, "M", 2, Decimal("9.00"), "CC", 4),
+        (None, "S", 5, Decimal("9.00"), "CC", 4),
+    ]
