@@ -21,9 +21,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow import sync
-from retailflow.plans import catalog, orders, quality, reports
+from retailflow.plans import catalog, changes, orders, planning, prices, quality, reports, retailers
 from retailflow.session import new_run_id, scratch_path
-from retailflow.sources.tables import SourceTables, source_row_counts
+from retailflow.sources.tables import SourceTables, read_order_changes, source_row_counts
 from retailflow.streaming import start_orders_change_stream
 from retailflow.sync import Warehouse
 
@@ -127,6 +127,15 @@ def orders_missing_from_catalog(spark, source_dir):
     return catalog.orders_missing_from_catalog(src, orders.order_lines(src), catalog.product_catalog(src))
 
 
+def catalog_price_outliers(spark, source_dir):
+    return prices.catalog_price_outliers(_catalog(spark, source_dir))
+
+
+def price_at_order_time(spark, source_dir):
+    src = _src(spark, source_dir)
+    return prices.price_at_order_time(src, orders.order_lines(src))
+
+
 # Reports over the fact.
 
 
@@ -209,6 +218,14 @@ def order_total_reconciliation(spark, source_dir):
     return reports.order_total_reconciliation(_facts(spark, source_dir))
 
 
+def styles_ordered_together(spark, source_dir):
+    return planning.styles_ordered_together(_facts(spark, source_dir))
+
+
+def variant_demand_forecast(spark, source_dir):
+    return planning.variant_demand_forecast(_facts(spark, source_dir))
+
+
 # Data quality.
 
 
@@ -244,6 +261,14 @@ def payment_provider_spellings(spark, source_dir):
     return quality.payment_provider_spellings(_src(spark, source_dir))
 
 
+def duplicate_retailers(spark, source_dir):
+    return retailers.duplicate_retailers(_src(spark, source_dir))
+
+
+def late_order_changes(spark, source_dir):
+    return changes.late_order_changes(_src(spark, source_dir), read_order_changes(spark, source_dir))
+
+
 # Jobs that maintain targets.  Each works in a fresh folder below the
 # session's checkpoint folder, starting from no targets and an empty log,
 # and returns what it wrote, read back.

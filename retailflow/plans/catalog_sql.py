@@ -94,3 +94,12 @@ LEFT JOIN product_variant pv ON pv.id = o.variant_id
 LEFT JOIN product p ON p.id = pv.product_id
 WHERE o.variant_id NOT IN (SELECT variant_id FROM ({PRODUCT_CATALOG_SQL}) c)
 """
+
+# Every pair of variants of a product is compared; prices are far apart from a ratio of 20 on.
+CATALOG_PRICE_OUTLIERS_SQL = f"""
+WITH c AS (SELECT product_id, variant_id, price FROM ({PRODUCT_CATALOG_SQL}) WHERE price IS NOT NULL)
+SELECT a.product_id, a.variant_id, a.price, count(*) AS others,
+       count(*) FILTER (WHERE a.price <> b.price AND greatest(a.price, b.price) >= 20 * least(a.price, b.price)) AS far_others
+FROM c a JOIN c b ON b.product_id = a.product_id AND b.variant_id <> a.variant_id
+GROUP BY 1, 2, 3 HAVING 2 * far_others > others
+"""

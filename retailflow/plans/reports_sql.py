@@ -7,7 +7,7 @@ source tables registered as views under their names.
 
 from __future__ import annotations
 
-from retailflow.plans.catalog_sql import PRODUCT_CATALOG_SQL
+from retailflow.plans.catalog_sql import PRICE_CHANGE_HISTORY_SQL, PRODUCT_CATALOG_SQL
 from retailflow.plans.orders_sql import EXTRACT_ORDERS_SINCE_SQL, ORDER_LINES_SQL, WS_SQL, clean_sql
 
 _F = f"WITH f AS ({ORDER_LINES_SQL})"
@@ -202,3 +202,22 @@ SELECT pc.provider_id, lower(trim(pc.provider_id, {WS_SQL})) AS normalized, pc.p
 FROM pc LEFT JOIN shop_order o ON o.cart_id = pc.cart_id
 GROUP BY pc.provider_id
 """
+
+PRICE_AT_ORDER_TIME_SQL = f"""{_F}, h AS ({PRICE_CHANGE_HISTORY_SQL}),
+p AS (SELECT variant_id, price, CAST(created_at AS TIMESTAMP) AS since FROM h)
+SELECT f.order_id, f.variant_id, f.order_date, f.line_item_amount, p.price AS list_price,
+       CAST(f.line_item_amount - CAST(f.quantity AS DECIMAL(10,0)) * p.price AS DECIMAL(38,2)) AS difference
+FROM (SELECT * FROM f WHERE variant_id IS NOT NULL) f
+ASOF LEFT JOIN p ON p.variant_id = f.variant_id AND f.order_date >= p.since
+"""
+
+STYLES_ORDERED_TOGETHER_SQL = f"""{_F},
+s AS (SELECT DISTINCT order_id, style FROM f WHERE style IS NOT NULL),
+n AS (SELECT style, count(*) AS orders FROM s GROUP BY 1),
+t AS (SELECT a.style, b.style AS companion, count(*) AS together
+      FROM s a JOIN s b ON b.order_id = a.order_id AND b.style <> a.style GROUP BY 1, 2),
+r AS (SELECT t.*, together / (x.orders + y.orders - together) AS strength
+      FROM t JOIN n x ON x.style = t.style JOIN n y ON y.style = t.companion)
+SELECT style, companion, row_number() OVER (PARTITION BY style ORDER BY strength DESC, companion) AS place, together, strength
+FROM r QUALIFY place <= 10
+"""

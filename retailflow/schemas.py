@@ -154,3 +154,14 @@ SYNC_STATUS_COLUMNS = ("table_name", "last_sync_at", "rows_synced", "status", "e
 def ddl(schema: T.StructType) -> str:
     """The schema as a DDL string, for readers and JDBC column types."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+# The change feed of orders and their lines, which the shop keeps beside its tables.
+ORDER_CHANGE_SCHEMA = _struct(
+    ("change_id", BIGINT),
+    ("order_id", BIGINT),
+    ("display_id", BIGINT),
+    ("variant_id", BIGINT),
+    ("operation", TEXT),
+    ("updated_at", TS),
+    ("arrived_at", TS),
+)

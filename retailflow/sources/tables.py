@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailflow.schemas import SOURCE_SCHEMAS
+from retailflow.schemas import ORDER_CHANGE_SCHEMA, SOURCE_SCHEMAS
 from retailflow.session import ensure_utc
 
 
@@ -24,6 +24,19 @@ class SchemaMismatch(ValueError):
     """A source table lacks a required column or stores it with the wrong type."""
 
 
+# Numeric columns on which reads of the large tables from a database are split.
+SPLIT_COLUMNS = {
+    "shop_order": "id",
+    "line_item": "order_id",
+    "payment_session": "id",
+    "cart": "id",
+    "loyalty_ledger": "id",
+    "shop_customer": "id",
+    "address": "id",
+    "product_variant": "id",
+    "money_amount": "id",
+}
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _TIMES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
@@ -85,6 +98,12 @@ def read_source(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet"), table)
 
 
+def read_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change feed ``{base_dir}/order_change.parquet`` conformed to its declared schema."""
+    ensure_utc(spark)
+    return conform(spark.read.parquet(f"{base_dir.rstrip('/')}/order_change.parquet"), "order_change", ORDER_CHANGE_SCHEMA)
+
+
 class SourceTables(Mapping[str, DataFrame]):
     """The shop's source tables, read lazily and conformed once each.
 

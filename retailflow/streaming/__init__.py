@@ -1,5 +1,12 @@
-"""Structured Streaming form of the orders sync."""
+"""Structured Streaming forms of the orders sync."""
 
+from retailflow.streaming.order_feed import apply_order_changes, start_order_feed
 from retailflow.streaming.orders_stream import order_changes, start_orders_change_stream, upsert_order_batch
 
-__all__ = ["order_changes", "start_orders_change_stream", "upsert_order_batch"]
+__all__ = [
+    "apply_order_changes",
+    "order_changes",
+    "start_order_feed",
+    "start_orders_change_stream",
+    "upsert_order_batch",
+]

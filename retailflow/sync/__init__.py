@@ -1,10 +1,12 @@
 """Incremental and full sync jobs with an append-only run log."""
 
+from retailflow.sync.database import DatabaseWarehouse
 from retailflow.sync.jobs import (
     SyncResult,
     Warehouse,
     backfill_orders,
     refresh_products,
+    replace_orders,
     run_all_syncs,
     sync_orders,
     upsert_orders,
@@ -12,11 +14,13 @@ from retailflow.sync.jobs import (
 from retailflow.sync.log import SyncLog
 
 __all__ = [
+    "DatabaseWarehouse",
     "SyncLog",
     "SyncResult",
     "Warehouse",
     "backfill_orders",
     "refresh_products",
+    "replace_orders",
     "run_all_syncs",
     "sync_orders",
     "upsert_orders",

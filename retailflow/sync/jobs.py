@@ -81,6 +81,10 @@ class Warehouse:
         """
         rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{self.quarantine_path}/run={run_id}")
 
+    def upsert_orders(self, batch: DataFrame, run_id: str) -> int:
+        """Upsert order lines whose keys are known to be valid; returns the rows replaced."""
+        return upsert_orders(self, batch, run_id, validated=True)
+
 
 @dataclass
 class SyncResult:
@@ -152,7 +156,7 @@ def sync_orders(
             warehouse.set_aside(unkeyed, run_id)
 
         metrics["rows_set_aside"] = set_aside_rows
-        metrics["rows_replaced"] = upsert_orders(warehouse, keyed, run_id, validated=True)
+        metrics["rows_replaced"] = warehouse.upsert_orders(keyed, run_id)
         rows_loaded = batch_rows - set_aside_rows
         metrics["rows_loaded"] = rows_loaded
         rec = warehouse.log.record("orders", rows_loaded, SUCCESS, None, new_watermark, run_at, run_id)
@@ -195,6 +199,22 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame, run_id: str | None = N
     return replaced
 
 
+def replace_orders(warehouse: Warehouse, lines: DataFrame, order_ids: DataFrame, run_id: str | None = None) -> None:
+    """Replace all rows of the orders in ``order_ids`` (column order_id) by ``lines``, in one commit.
+
+    Orders without lines disappear from the target.  Only the order months
+    that hold one of these orders, before or after, are rewritten.
+    """
+    table = warehouse.orders
+    current = table.read()
+    before = current.join(order_ids, "order_id", "left_semi").select(table.partition_of(current).alias("p"))
+    after = lines.select(table.partition_of(lines).alias("p"))
+    touched = sorted(r["p"] for r in before.union(after).distinct().collect())
+    if touched:
+        kept = table.read(touched).join(order_ids, "order_id", "left_anti")
+        table.replace_partitions(kept.select(*ORDER_COLUMNS).unionByName(lines.select(*ORDER_COLUMNS)), touched, run_id)
+
+
 def _record_failure(warehouse: Warehouse, table: str, error: Exception, run_at, run_id):
     message = f"{type(error).__name__}: {error}"
     try:

@@ -76,10 +76,12 @@ class SyncLog:
             run_id=run_id or new_run_id(),
         )
         row = [(rec.table_name, rec.last_sync_at, rec.rows_synced, rec.status, rec.error, rec.run_at, rec.run_id)]
-        run = self.spark.createDataFrame(row, SYNC_LOG_SCHEMA).coalesce(1)
+        self._append(self.spark.createDataFrame(row, SYNC_LOG_SCHEMA).coalesce(1))
+        return rec
+
+    def _append(self, run: DataFrame) -> None:
         # Partitioned by table, so reading one table's runs prunes the others.
         run.write.mode("append").partitionBy("table_name").parquet(self.path)
-        return rec
 
     def status(self) -> DataFrame:
         """The latest run per table: table_name, last_sync_at, rows_synced, status, error."""

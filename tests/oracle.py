@@ -12,7 +12,7 @@ import duckdb
 SHOP_TABLES = (
     "shop_order", "shop_customer", "address", "payment_session", "line_item", "cart",
     "loyalty_ledger", "product", "product_variant", "money_amount", "product_category",
-    "product_category_product",
+    "product_category_product", "order_change",
 )
 
 

@@ -11,7 +11,7 @@ import pytest
 from oracle import assert_same_rows, duckdb_over
 
 from retailflow import jobs
-from retailflow.plans import catalog_sql, orders_sql, reports_sql
+from retailflow.plans import catalog_sql, changes_sql, orders_sql, reports_sql
 from retailflow.sources import tables_sql
 
 CASES = {
@@ -26,6 +26,7 @@ CASES = {
     "extract_orders_since": orders_sql.EXTRACT_ORDERS_SINCE_SQL,
     "order_lines": orders_sql.ORDER_LINES_SQL,
     "order_key_violations": orders_sql.ORDER_KEY_VIOLATIONS_SQL,
+    "late_order_changes": changes_sql.LATE_ORDER_CHANGES_SQL,
     "load_source_tables": tables_sql.SOURCE_ROW_COUNTS_SQL,
 }
 CASES.update(
@@ -34,7 +35,7 @@ CASES.update(
         for name in (
             "latest_base_price", "category_path_split", "product_category_levels", "extract_products_snapshot",
             "product_catalog", "price_tie_groups", "price_change_history", "catalog_price_coverage",
-            "orders_missing_from_catalog",
+            "orders_missing_from_catalog", "catalog_price_outliers",
         )
     }
 )
@@ -49,6 +50,7 @@ CASES.update(
             "product_launch_performance", "order_total_reconciliation", "dangling_line_variants",
             "duplicate_payment_sessions", "repeated_line_items", "loyalty_monthly_activity",
             "text_cleaning_profile", "approx_top_variants", "payment_provider_spellings",
+            "price_at_order_time", "styles_ordered_together",
         )
     }
 )
