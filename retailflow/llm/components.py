@@ -1,48 +1,10 @@
-"""Connected components: over tables of links with Spark, and over small dense sets of links with numpy."""
+"""Connected components of small dense sets of links, with numpy."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from .common import staged
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest reachable node) for all nodes of ``links`` (bigint ``a``, ``b``).
-
-    Every round points all neighbours of a node at the smallest of them, first those above the node and then
-    those below it, until only stars remain; that takes about the logarithm of the longest path.  Links meet
-    per node only in minima, and are staged each round so that plans and lost executors stay cheap.
-    """
-    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = staged(links), None
-    while True:
-        both = links.union(links.select("b", "a"))
-        links = _point_down(both, F.col("b") > F.col("a"))
-        links = staged(_point_down(links, F.lit(True)))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        before = now
-    ends = links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return ends.union(roots)
-
-
-def _point_down(links: DataFrame, moved) -> DataFrame:
-    """Link each node's ``moved`` neighbours to the smallest node among it and all its neighbours."""
-    lowest = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    return (
-        links.join(lowest, "a")
-        .select(F.explode(F.array(F.struct(F.when(moved, F.col("b")).alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("l"))
-        .select("l.*")
-        .filter("a <> b")
-        .distinct()
-    )
 
 
 def linked_groups(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:

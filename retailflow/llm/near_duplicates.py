@@ -25,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.operators.components import connected_components
+
 from .common import group_bounds, staged, whole_groups
-from .components import connected_components, linked_groups
+from .components import linked_groups
 from .text_arrays import mix, shingle_sets, text_chunks
 
 SHINGLE_WORDS = 5
