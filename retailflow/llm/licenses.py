@@ -1,6 +1,6 @@
 """Recognise licence texts by a digest of their canonical form.
 
-Copies of a licence differ in case, punctuation, line breaks, spelling and the line that names the copyright
+Copies of a licence differ in case, punctuation, line breaks, spelling and the statement that names the copyright
 holder.  All that is levelled before hashing, so a text is recognised by one lookup in a small table of known
 digests, with no comparison of texts.
 """
@@ -19,20 +19,69 @@ from .license_texts import KNOWN_TEXTS
 
 #: Spellings that make no difference to a licence, each with the one used in canonical texts.
 SAME_SPELLINGS = {
-    "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense", "sub-license": "sublicense",
-    "non commercial": "noncommercial", "non-commercial": "noncommercial", "favour": "favor", "modelled": "modeled", "honour": "honor",
+    "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
+    "non commercial": "noncommercial", "favour": "favor", "modelled": "modeled", "honour": "honor",
     "authorisation": "authorization", "organisation": "organization", "copyright owner": "copyright holder", "merchantibility": "merchantability",
     "per cent": "percent", "whilst": "while", "wilful": "willful", "fulfil": "fulfill", "centre": "center", "programme": "program",
 }
-_COPYRIGHT = re.compile(r"(?m)^[ \t#*/;-]*(?:copyright\b|\(c\)|©|all rights reserved).*$")
 _SPELLINGS = re.compile(r"\b(?:" + "|".join(sorted(map(re.escape, SAME_SPELLINGS), key=len, reverse=True)) + r")\b")
 _MARKS = re.compile(r"[\W_]+")
 
+_MARGIN = r"[ \t\r#*/;-]*"  # what may stand before a line in a comment
+_PARAGRAPH_END = re.compile(rf"\n{_MARGIN}(?:\n|\Z)|\Z")
+_YEAR = r"(?:[0-9]{4}\b|<year>|\[year\]|\[yyyy\])"
+_SIGN = r"(?:\(c\)|©|&copy;)"
+_DATED = rf"\bcopyright\s*(?:{_SIGN}|(?={_YEAR}))|{_SIGN}\s*(?:copyright\b|(?={_YEAR}))"
+#: Without sign and year, only a paragraph of its own names a holder; these words after "copyright" speak of the right.
+_UNDATED = rf"(?:\A|(?<=\n)){_MARGIN}copyright\s+(?!(?:holder|owner|notice|law|license|licence|statement|and|or|is|in|to|of|the)s?\b)(?=\w)"
+_HOLDER = re.compile(rf"(?P<dated>{_DATED})|{_UNDATED}")
+#: Words that follow the name of a holder.
+_AFTER_HOLDER = re.compile(
+    _DATED + "|" + r"\b(?:permission is hereby|permission to use|redistribution and use|everyone is permitted|all rights reserved"
+    r"|(?:dual )?licen[sc]ed under|(?:released|distributed|available|published) under|use of this source code|subject to the terms"
+    r"|this (?:program|library|software|work|file|project|code|source code|product|package|page|document) (?:is|comes|may))\b".replace(" ", r"[\s#*/;-]+")
+)
+_RESERVED = re.compile(r"\ball\s+rights\s+reserved\b")
+_LONGEST_HOLDER = 300
+
+
+def _without_holders(text: str) -> str:
+    """A text in lower case without the statements that name copyright holders, wherever its lines break.
+
+    A statement ends where the licence goes on in known words, or with a short paragraph.  In a longer paragraph
+    in other words it ends with its line.
+    """
+    if "copyright" not in text and "(c)" not in text and "©" not in text and "&copy;" not in text:
+        return text
+    kept, at = [], 0
+    while found := _HOLDER.search(text, at):
+        start, after = found.span()
+        end = _PARAGRAPH_END.search(text, after).start()
+        line_end = text.find("\n", after, end)
+        stop = None
+        if found["dated"] is not None or _begins_paragraph(text, start):
+            if following := _AFTER_HOLDER.search(text, after, min(end, after + _LONGEST_HOLDER)):
+                stop = following.start()
+            elif end - after <= _LONGEST_HOLDER:
+                stop = end
+            elif found["dated"] is not None:
+                stop = line_end if line_end >= 0 else after
+        kept += [text[at:after]] if stop is None else [text[at:start], " "]
+        at = after if stop is None else stop
+    return "".join([*kept, text[at:]])
+
+
+_BLANK_BEFORE = re.compile(rf"(?:\A|\n){_MARGIN}\n\Z")
+
+
+def _begins_paragraph(text: str, at: int) -> bool:
+    return at == 0 or bool(_BLANK_BEFORE.search(text, max(0, at - 80), at))
+
 
 def canonical_text(text: str) -> str:
-    """A text in lower case without copyright lines and punctuation, in one spelling, with single spaces."""
-    text = _COPYRIGHT.sub(" ", text.lower())
-    return _MARKS.sub(" ", _SPELLINGS.sub(lambda m: SAME_SPELLINGS[m[0]], text)).strip()
+    """A text in lower case without copyright holders and punctuation, in one spelling, with single spaces."""
+    text = _RESERVED.sub(" ", _without_holders(text.lower()))
+    return _SPELLINGS.sub(lambda m: SAME_SPELLINGS[m[0]], _MARKS.sub(" ", text)).strip()
 
 
 def canonical_digest(text: str) -> str:

@@ -7,12 +7,13 @@ import itertools
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
 
 from retailflow.operators.components import connected_components
-from retailflow.llm.licenses import scan_licenses
+from retailflow.llm.licenses import canonical_digest, scan_licenses
 from retailflow.llm.license_texts import KNOWN_TEXTS
 from retailflow.llm.mixing import mix_documents, mix_report
 from retailflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -179,6 +180,20 @@ def test_licenses_in_other_words(spark):
     assert rows[1]["notices"] == ["MIT"] and rows[2]["notices"] == []
 
 
+@pytest.mark.parametrize("name", ["MIT", "ISC"])
+def test_licenses_at_any_line_width(name):
+    body = KNOWN_TEXTS[name][0]
+    digest = canonical_digest(body)
+    # The holders are made up for the test.
+    holders = ["", "Copyright (c) 2020 Some One\n", "Copyright 2019-2021, Some One <a@b.example> and others. All rights reserved.\n\n", "Copyright Some One, Inc.\n\n", "© 2001 A\n© 2002 B\n"]
+    for width in [*range(40, 121), 10_000]:
+        wrapped = "\n\n".join(textwrap.fill(p, width) for p in body.split("\n\n"))
+        for holder in holders:
+            assert canonical_digest(holder + wrapped) == digest, (width, holder)
+        assert canonical_digest(textwrap.fill(holders[1] + body, width)) == digest, width
+    assert canonical_digest(" * Copyright (c) 2020 Some One\n *\n * " + body.replace("\n", "\n * ")) == digest
+
+
 def test_archives_survive_damage(spark, tmp_path):
     pages = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", "WARC/1.1\r\n\r\nno record"), (5, "u", "é" * 999)]
     folder = str(tmp_path / "warc")
