@@ -1,6 +1,7 @@
 """Find near-duplicate documents with an inverted index over the coordinates of their MinHash signatures.
 
-1. Documents with equal shingle sets are one from the start; their smallest id stands for them.
+1. Documents with equal shingle sets are one from the start; one row with their smallest id stands for them.
+   Its row number, not the id, names it from here on, as different texts may share an id.
 2. Each document is posted under every (coordinate, value) of its signature.  Two documents with a Jaccard
    similarity s agree in a coordinate with probability s, so near duplicates agree in most of them.
 3. To agree in ``MIN_MATCHES`` coordinates, two documents must share one of their rarest
@@ -22,8 +23,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from retailflow.operators.components import connected_components
 
@@ -54,21 +56,24 @@ def _signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
+def _digests(hashes: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """Two numbers for each set: sums of independent hashes, which identify it whatever the order of its elements."""
+    sums = [np.append(np.uint64(0), np.cumsum(h)) for h in (hashes, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
+    return [(s[at[1:]] - s[at[:-1]]).view(np.int64) for s in sums]
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: size and digest of its shingle set, its coordinates as 64-bit keys, and a byte of each."""
     for batch in batches:
         for texts in text_chunks(batch.column("text")):
             hashes, at = shingle_sets(texts, SHINGLE_WORDS)
-            # Sums of two independent hashes identify a set whatever the order of its elements.
-            sums = [np.append(np.uint64(0), np.cumsum(h)) for h in (hashes, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
-            digest = [(s[at[1:]] - s[at[:-1]]).view(np.int64) for s in sums]
             keys = mix(_signatures(hashes, at) + np.arange(COORDINATES, dtype=np.uint64))
             n = len(at) - 1
             lists = pa.ListArray.from_arrays(np.arange(0, n * COORDINATES + 1, COORDINATES, dtype=np.int32), pa.array(keys.ravel().view(np.int64)))
             marks = (keys & np.uint64(255)).astype(np.uint8)
             sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(COORDINATES), n, [None, pa.py_buffer(marks.tobytes())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[texts.first : texts.last], pa.array(np.diff(at)), *map(pa.array, digest), lists, sketch.cast(pa.binary())],
+                [batch.column("doc_id")[texts.first : texts.last], pa.array(np.diff(at)), *map(pa.array, _digests(hashes, at)), lists, sketch.cast(pa.binary())],
                 ["doc_id", "n_shingles", "d1", "d2", "keys", "sketch"],
             )
 
@@ -76,7 +81,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each document of a list to the first one that it reaches by signatures that agree often enough."""
     for table in whole_groups(batches, ["key", "part"], 4096):
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("node").to_numpy()
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
         bounds = group_bounds(table.column("key").to_numpy(), table.column("part").to_numpy())
         links = [np.zeros((2, 0), np.int64)]
@@ -118,7 +123,7 @@ def _similar(sets: list[np.ndarray]) -> np.ndarray:
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each document of a cluster to the first one that it reaches by confirmed links."""
     for table in whole_groups(batches, ["cluster", "part"]):
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("node").to_numpy()
         sets = []
         for texts in text_chunks(table.column("text")):
             hashes, at = shingle_sets(texts, SHINGLE_WORDS)
@@ -133,7 +138,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _in_blocks(df: DataFrame, blocks, key: str) -> DataFrame:
     """Send each row to all pairs of blocks that hold its own; ``part`` numbers the pairs (0 for a single block)."""
-    own = F.pmod(F.xxhash64("doc_id"), "_blocks")
+    own = F.pmod(F.xxhash64("node"), "_blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
     return (
         df.withColumn("_blocks", F.greatest(F.ceil(blocks), F.lit(1)).cast("long"))
@@ -141,64 +146,105 @@ def _in_blocks(df: DataFrame, blocks, key: str) -> DataFrame:
         .withColumn("part", F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other"))
         .drop("_blocks", "_own", "_other")
         .repartition(key, "part")
-        .sortWithinPartitions(key, "part", "doc_id")
+        .sortWithinPartitions(key, "part", "node")
     )
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """Links ``a, b`` that join all documents whose signatures agree in ``MIN_MATCHES`` coordinates."""
-    posted = sets.select("doc_id", F.explode("keys").alias("key"))
+    posted = sets.select("node", F.explode("keys").alias("key"))
     lists = posted.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     prefix = COORDINATES - MIN_MATCHES + 1
     # Values of a single document come first in the order of rarity and lead nowhere.
     rarest = (
         posted.join(lists, "key")
-        .groupBy("doc_id")
+        .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("lists"))
         .withColumn("posts", F.greatest(F.lit(0), prefix - COORDINATES + F.size("lists")))
         .filter("posts > 0")
-        .select("doc_id", F.slice("lists", F.lit(1), F.col("posts")).alias("lists"))
-        .join(sets.select("doc_id", "sketch"), "doc_id")
-        .select("doc_id", "sketch", F.explode("lists").alias("l"))
-        .select("doc_id", "sketch", "l.key", "l.n")
+        .select("node", F.slice("lists", F.lit(1), F.col("posts")).alias("lists"))
+        .join(sets.select("node", "sketch"), "node")
+        .select("node", "sketch", F.explode("lists").alias("l"))
+        .select("node", "sketch", "l.key", "l.n")
     )
     return _in_blocks(rarest, F.col("n") / LIST_BLOCK, "key").drop("n").mapInArrow(_agreeing, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of near duplicates: ``doc_id, n_shingles, component_id, kept`` per row of ``docs``.
+def _with_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_doc``, the id as a number, and the digest ``_d1, _d2`` of each row's shingle set."""
+    at, names = docs.columns.index(text_col), [*docs.columns, "_d1", "_d2"]
 
-    Documents are linked if their sets of five-word shingles (A-Z in lower case) have a Jaccard similarity of at
-    least 0.75; ``component_id`` is the smallest id that a document reaches by links, and ``kept`` marks that
-    document.  A text of one to four words is one shingle; a null text or one without words is linked with
-    nothing.  A row without an id is kept and belongs to no component.  Rows that share an id count as one.
-    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_digests(*shingle_sets(texts, SHINGLE_WORDS)) for texts in text_chunks(batch.column(at))]
+            if found:
+                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, np.concatenate(found, 1))], names)
+
+    schema = StructType([*docs.schema.fields, StructField("_d1", LongType()), StructField("_d2", LongType())])
+    rows = docs.mapInArrow(add, schema).withColumn("_doc", F.col(id_col).cast("long"))
+    return rows.withColumn("_d1", _own_digest("_doc", "_d1", "_d2"))
+
+
+def _own_digest(doc_id: str, d1: str, d2: str) -> Column:
+    """The first number of a digest; a text without words equals only those with its own id."""
+    return F.when((F.col(d1) == 0) & (F.col(d2) == 0), F.col(doc_id)).otherwise(F.col(d1))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``near_duplicates`` with the digest ``d1, d2`` of each row's shingle set."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = staged(
         texts.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, d1 bigint, d2 bigint, keys array<bigint>, sketch binary")
+        .withColumns({"d1": _own_digest("doc_id", "d1", "d2"), "row": F.monotonically_increasing_id()})
+    )
+    equal = staged(
+        described.filter("doc_id is not null")
+        .groupBy("d1", "d2")
+        .agg(F.min(F.struct("doc_id", "row")).alias("head"), F.max("n_shingles").alias("size"))
+        .select("d1", "d2", F.col("head.row").alias("node"), F.col("head.doc_id").alias("first"), "size")
     )
-    filled = described.filter("n_shingles > 0 and doc_id is not null")
-    equal = staged(filled.groupBy("d1", "d2").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size")))
-    sets = filled.join(equal.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = described.filter("n_shingles > 0").withColumnRenamed("row", "node").join(equal.select("node"), "node", "left_semi")
 
-    clusters = connected_components(_candidates(sets)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    clusters = staged(clusters.join(equal.groupBy(F.col("first").alias("doc_id")).agg(F.max("size").alias("size")), "doc_id"))
+    clusters = connected_components(_candidates(sets)).withColumnRenamed("component", "cluster")
+    clusters = staged(clusters.join(equal, "node"))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
-    members = texts.join(clusters.join(sizes, "cluster").drop("size"), "doc_id").dropDuplicates(["doc_id"])
+    wanted = clusters.join(sizes, "cluster").select("node", "cluster", "n", "shingles", *[F.col(a).alias(b) for a, b in (("first", "_doc"), ("d1", "_d1"), ("d2", "_d2"))])
+    members = _with_digests(texts, "doc_id", "text").join(wanted, ["_doc", "_d1", "_d2"]).dropDuplicates(["_doc", "_d1", "_d2"])
     blocks = F.greatest(F.col("n") / CLUSTER_BLOCK, F.col("shingles") / CLUSTER_SHINGLES)
-    links = _in_blocks(members, blocks, "cluster").select("doc_id", "text", "cluster", "part").mapInArrow(_confirmed, "a bigint, b bigint")
+    links = _in_blocks(members, blocks, "cluster").select("node", "text", "cluster", "part").mapInArrow(_confirmed, "a bigint, b bigint")
 
-    components = connected_components(links).withColumnRenamed("node", "first")
-    named = equal.join(components, "first", "left").select("d1", "d2", F.coalesce("component", "first").alias("component"))
+    components = connected_components(links)
+    heads = components.join(equal, "node").groupBy("component").agg(F.min(F.struct("first", "node")).alias("head"))
+    named = equal.join(components.join(heads, "component").select("node", "head"), "node", "left").select(
+        "d1", "d2", F.coalesce("head", F.struct("first", "node")).alias("head")
+    )
     found = described.drop("keys", "sketch").join(named, ["d1", "d2"], "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
-    component = F.when(F.col("doc_id").isNotNull(), component)
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    has_id = F.col("doc_id").isNotNull()
+    return found.select(
+        "doc_id", "n_shingles", F.when(has_id, F.col("head.first")).alias("component_id"), (~has_id | (F.col("row") == F.col("head.node"))).alias("kept"), "d1", "d2"
     )
 
 
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups of near duplicates: ``doc_id, n_shingles, component_id, kept`` per row of ``docs``.
+
+    Documents are linked if their sets of five-word shingles (A-Z in lower case) have a Jaccard similarity of at
+    least 0.75; ``component_id`` is the smallest id that a document reaches by links, and ``kept`` marks one row
+    with that id.  A text of one to four words is one shingle; a null text or one without words is linked only
+    with those of the same id.  A row without an id is kept and belongs to no component.  Rows that share an id
+    are judged each by its own text.
+    """
+    return _grouped(docs, id_col, text_col).drop("d1", "d2")
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates; rows without an id stay."""
-    dropped = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    keys = ["_doc", "_d1", "_d2"]
+    found = _grouped(docs, id_col, text_col).filter("doc_id is not null")
+    fates = found.groupBy(*[F.col(a).alias(b) for a, b in zip(("doc_id", "d1", "d2"), keys)]).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    fates = staged(fates.filter("not kept or n > 1"))
+    rows, repeated = _with_digests(docs, id_col, text_col), fates.filter("kept").select(keys)
+    rest = rows.join(fates, keys, "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return rest
+    return rest.union(rows.join(repeated, keys, "left_semi").dropDuplicates(keys).select(docs.columns))

@@ -68,6 +68,19 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    one, other, third = (" ".join(prose(k, 300)) for k in (70, 71, 72))
+    rows = [(1, one), (5, one + " more"), (5, other), (7, third), (7, third), (7, third), (8, None), (8, None), (None, ""), (9, other + " more"), (9, one + " again")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates(docs)
+    assert found.count() == len(rows)
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found.filter("kept").collect()) == [(0, 0), (1, 1), (5, 5), (7, 7), (8, 8)]
+    kept = drop_near_duplicates(docs)
+    expected = [(0, ""), (1, one), (5, other), (7, third), (8, "")]
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == expected
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in cut_repeats(kept).collect()) == expected
+
+
 def test_components_of_a_long_path(spark):
     order = random.Random(5).sample(range(200), 200)
     links = spark.createDataFrame([*zip(order, order[1:]), (1000, 1001), (7, 7)], "a bigint, b bigint")
