@@ -9,6 +9,8 @@ only one for each distinct text:
 2. Where an anchor has different surroundings, these are gathered, and the suffixes in them are sorted.  A
    merge sort compares two suffixes by their common extension, which binary search finds from hashes of
    prefixes in eight steps.  Neighbours that agree in ``LENGTH`` bytes are compared byte by byte.
+   An anchor in a phrase that very many documents put into other text has too many surroundings for one task.
+   Each of their windows is sent by a digest of its own instead, so only equal windows meet.
 3. The windows found are joined to their documents and cut out of them.
 
 Anchors, not texts, meet in the first shuffle.  Repeats within a chunk of documents are settled before it, so
@@ -33,6 +35,9 @@ ANCHOR = 64
 _POSITION_BITS = 24
 
 SETTLED, ASKED, EVIDENCE = 0, 1, 2
+#: Added to the state of runs whose anchor has more than ``CROWD`` different surroundings.
+CROWDED = 4
+CROWD = 1_000
 
 
 def _pack(start, anchor, last):
@@ -111,13 +116,40 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.concatenate([anchor[settled], anchor[picked]]),
             np.concatenate([doc[settled], doc[picked]]),
             np.concatenate([place[settled], place[picked]]),
-            np.concatenate([np.full(settled.sum(), SETTLED), np.where(twice[sent], EVIDENCE, ASKED)]).astype(np.int32),
+            np.concatenate(
+                [np.full(settled.sum(), SETTLED), np.where(twice[sent], EVIDENCE, ASKED) + CROWDED * (kinds[group[sent]] > CROWD)]
+            ).astype(np.int32),
         ]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "place", "state"])
 
 
+_AROUND = ["anchor", "doc_id", "place", "state", "around"]
+
+
+def _spread(data: np.ndarray, begin: np.ndarray, doc: np.ndarray, place: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
+    """Each window of crowded runs under a digest of its own, half of it as ``anchor`` and half as ``around``.
+
+    Windows that occur twice in ``data`` are settled, and one of them is sent as evidence for other places.
+    """
+    start, _, last = _unpack(place)
+    run = np.repeat(np.arange(len(place)), last + 1)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(last + 1) - last - 1, last + 1)
+    raw, at = data.tobytes(), start[run] + step
+    digest = b"".join(hashlib.blake2b(raw[a : a + LENGTH], digest_size=16).digest() for a in (begin[run] + at).tolist())
+    digest = np.frombuffer(digest, np.int64).reshape(-1, 2)
+    _, first, back, count = np.unique(digest, axis=0, return_index=True, return_inverse=True, return_counts=True)
+    settled = np.flatnonzero((count[back.ravel()] > 1) & (state[run] == ASKED + CROWDED))
+    picked = np.concatenate([settled, first])
+    doc, place = doc[run][picked], _pack(at, at, at)[picked]
+    key, states = digest[picked, 0], np.where(count > 1, EVIDENCE + CROWDED, state[run][first])
+    key[: len(settled)] = mix(doc.view(np.uint64) ^ mix(place.view(np.uint64))).view(np.int64)[: len(settled)]
+    states = np.concatenate([np.full(len(settled), SETTLED + CROWDED), states]).astype(np.int32)
+    rest = pa.Array.from_buffers(pa.binary(8), len(picked), [None, pa.py_buffer(digest[picked, 1].tobytes())]).cast(pa.binary())
+    return pa.RecordBatch.from_arrays([*map(pa.array, (key, doc, place, states)), rest], _AROUND)
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all windows of each run asked for."""
+    """The bytes of all windows of each run asked for, or digests of the windows if its anchor is crowded."""
     for batch in batches:
         asked = batch.column("asked")
         at = asked.offsets.to_numpy() - asked.offsets[0].as_py()
@@ -125,15 +157,18 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for texts in text_chunks(batch.column("text")):
             a, b = at[texts.first], at[texts.last]
             row = np.repeat(np.arange(texts.last - texts.first), np.diff(at[texts.first : texts.last + 1]))
-            start, _, last = _unpack(place[a:b])
+            doc = batch.column("doc_id").to_numpy()[texts.first : texts.last][row]
+            crowded = state[a:b] >= CROWDED
+            if crowded.any():
+                yield _spread(texts.data, texts.bounds[row][crowded], doc[crowded], place[a:b][crowded], state[a:b][crowded])
+            own = np.flatnonzero(~crowded)
+            row, doc, runs = row[own], doc[own], own + a
+            start, _, last = _unpack(place[runs])
             size = last + LENGTH
             offset = np.append(0, np.cumsum(size))
             source = np.repeat(texts.bounds[row] + start - offset[:-1], size) + np.arange(offset[-1])
-            around = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offset.astype(np.int32)), pa.py_buffer(texts.data[source])])
-            doc = batch.column("doc_id").to_numpy()[texts.first : texts.last][row]
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (anchor[a:b], doc, place[a:b], state[a:b])), around], ["anchor", "doc_id", "place", "state", "around"]
-            )
+            around = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(offset.astype(np.int32)), pa.py_buffer(texts.data[source])])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor[runs], doc, place[runs], state[runs])), around], _AROUND)
 
 
 class Suffixes:
@@ -207,9 +242,24 @@ class Suffixes:
         return np.array(sorted(a for same in seen.values() if len(same) > 1 for a in same), np.int64)
 
 
+def _met(table: pa.Table) -> pa.RecordBatch:
+    """Windows of crowded runs whose digest occurs twice."""
+    anchor, doc, place, state = (table.column(i).to_numpy() for i in range(4))
+    rest = np.frombuffer(b"".join(table.column("around").to_pylist()), np.int64)
+    _, back, count = np.unique(np.stack([anchor, rest], 1), axis=0, return_inverse=True, return_counts=True)
+    found = (state == SETTLED + CROWDED) | ((state == ASKED + CROWDED) & (count[back.ravel()] > 1))
+    return pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(place[found])], ["doc_id", "place"])
+
+
 def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of the runs asked for that another run of the same anchor has too, as packed runs."""
     for table in whole_groups(batches, ["anchor"], 4096):
+        crowded = table.column("state").to_numpy() >= CROWDED
+        if crowded.any():
+            yield _met(table.filter(pa.array(crowded)))
+            table = table.filter(pa.array(~crowded))
+            if not table.num_rows:
+                continue
         anchor, doc, place, state = (table.column(i).to_numpy() for i in range(4))
         around = table.column("around").combine_chunks()
         around = around.cast(pa.large_binary())
@@ -240,8 +290,8 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "place"])
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where documents hold ``LENGTH``-byte strings that also start elsewhere, in packed runs: ``doc_id, place``."""
+def _settled_and_asked(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Runs known to occur twice, and the surroundings, by ``anchor``, that still have to be compared."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     matched = staged(
         texts.filter(F.octet_length("text") >= LENGTH)
@@ -251,14 +301,14 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .mapInArrow(_matched, "anchor bigint, doc_id bigint, place bigint, state int")
     )
     asked = matched.filter(F.col("state") != SETTLED).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "state")).alias("asked"))
-    found = (
-        texts.join(asked, "doc_id")
-        .mapInArrow(_surroundings, "anchor bigint, doc_id bigint, place bigint, state int, around binary")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_sorted_out, "doc_id bigint, place bigint")
-    )
-    return matched.filter(F.col("state") == SETTLED).select("doc_id", "place").union(found)
+    around = texts.join(asked, "doc_id").mapInArrow(_surroundings, "anchor bigint, doc_id bigint, place bigint, state int, around binary")
+    return matched.filter(F.col("state") == SETTLED).select("doc_id", "place"), around
+
+
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Where documents hold ``LENGTH``-byte strings that also start elsewhere, in packed runs: ``doc_id, place``."""
+    settled, around = _settled_and_asked(docs, id_col, text_col)
+    return settled.union(around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_out, "doc_id bigint, place bigint"))
 
 
 def removed_spans(places: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.operators.components import connected_components
 from retailflow.llm.licenses import canonical_digest, scan_licenses
@@ -19,7 +20,7 @@ from retailflow.llm.mixing import mix_documents, mix_report
 from retailflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from retailflow.llm.packing import deal, pack_documents, sequence_sizes
 from retailflow.llm.quality import judge_quality
-from retailflow.llm.repeated_text import Suffixes, cut_repeats, repeat_report
+from retailflow.llm.repeated_text import Suffixes, _settled_and_asked, cut_repeats, repeat_report
 from retailflow.llm.reputation import UrlRule, judge_urls
 from retailflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from retailflow.llm.warc import read_warc, salvage, write_warc
@@ -88,7 +89,7 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(200), 0), 1000: 1000, 1001: 1000}
 
 
-def test_repeats_match_brute_force(spark, texts):
+def assert_repeats_match_brute_force(spark, texts):
     raw = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
     for r in raw:
@@ -101,10 +102,26 @@ def test_repeats_match_brute_force(spark, texts):
             if seen[r[a : a + 200]] > 1:
                 gone[a : a + 200] = True
         assert (found[i]["n_bytes"], found[i]["n_removed"]) == (len(r), gone.sum())
+
+
+def test_repeats_match_brute_force(spark, texts):
+    assert_repeats_match_brute_force(spark, texts)
     cut = {r["doc_id"]: r for r in cut_repeats(table(spark, texts)).collect()}
     assert cut[0]["text"] is None and cut[3]["text"] == "one two" and cut[3]["size"] == "x"
 
 
+@pytest.mark.parametrize("size", [90, 195])
+def test_a_phrase_in_very_many_texts_is_spread(spark, size):
+    phrase = " ".join(prose(90, 80)).encode()[:size].decode("utf-8", "ignore")
+    texts = [" ".join(prose(1000 + k, 40)) + phrase + " ".join(prose(5000 + k, 40)) for k in range(2500)]
+    # Some share a little more than the phrase, a few of them enough for a repeat.
+    texts += [" ".join(prose(9000 + k, 40)) + "x" * (k % 9) + phrase + "y" * (k * 20 % 130) + " ".join(prose(9100 + k, 40)) for k in range(60)]
+    _, around = _settled_and_asked(table(spark, texts), "doc_id", "text")
+    assert around.filter(F.octet_length("around") < 200).count() > 1000  # digests
+    assert around.groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 1000
+    assert_repeats_match_brute_force(spark, texts)
+
+
 def test_suffixes_are_sorted_and_found_without_hashes_too():
     data = np.frombuffer(b"abracadabra" * 60, np.uint8)
     at = np.arange(0, 400, 3)
