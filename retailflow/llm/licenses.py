@@ -23,9 +23,12 @@ SAME_SPELLINGS = {
     "non commercial": "noncommercial", "favour": "favor", "modelled": "modeled", "honour": "honor",
     "authorisation": "authorization", "organisation": "organization", "copyright owner": "copyright holder", "merchantibility": "merchantability",
     "per cent": "percent", "whilst": "while", "wilful": "willful", "fulfil": "fulfill", "centre": "center", "programme": "program",
+    "https": "http",
 }
 _SPELLINGS = re.compile(r"\b(?:" + "|".join(sorted(map(re.escape, SAME_SPELLINGS), key=len, reverse=True)) + r")\b")
 _MARKS = re.compile(r"[\W_]+")
+#: Licences name their holder in these clauses too.
+_PARTIES = re.compile(r"\b(neither the name of|software is provided by|in no event shall) (?:\w+ ){1,24}?(?=nor the names of|as is\b|be liable\b)")
 
 _MARGIN = r"[ \t\r#*/;-]*"  # what may stand before a line in a comment
 _PARAGRAPH_END = re.compile(rf"\n{_MARGIN}(?:\n|\Z)|\Z")
@@ -81,7 +84,8 @@ def _begins_paragraph(text: str, at: int) -> bool:
 def canonical_text(text: str) -> str:
     """A text in lower case without copyright holders and punctuation, in one spelling, with single spaces."""
     text = _RESERVED.sub(" ", _without_holders(text.lower()))
-    return _SPELLINGS.sub(lambda m: SAME_SPELLINGS[m[0]], _MARKS.sub(" ", text)).strip()
+    text = _SPELLINGS.sub(lambda m: SAME_SPELLINGS[m[0]], _MARKS.sub(" ", text)).strip()
+    return _PARTIES.sub(r"\1 ", text)
 
 
 def canonical_digest(text: str) -> str:
@@ -93,7 +97,7 @@ def scan_licenses(docs: DataFrame, known: Mapping[str, tuple[str, ...]] = KNOWN_
     """Licences per document: ``doc_id, text_digest, license, notices``.
 
     ``license`` is the licence that the whole text is, or null; ``notices`` lists the licences that single lines
-    of it state.  ``known`` maps names to texts.  A null text counts as empty; rows that share an id are
+    of it state.  ``known`` maps names to texts, whole licences and notices alike.  A null text counts as empty; rows that share an id are
     reported as one, with the notices of all.
     """
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.components import connected_components
 from retailflow.llm.licenses import canonical_digest, scan_licenses
-from retailflow.llm.license_texts import KNOWN_TEXTS
+from retailflow.llm.license_texts import KNOWN_TEXTS, notices
 from retailflow.llm.mixing import mix_documents, mix_report
 from retailflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from retailflow.llm.packing import deal, pack_documents, sequence_sizes
@@ -224,6 +224,25 @@ def test_licenses_at_any_line_width(name):
     assert canonical_digest(" * Copyright (c) 2020 Some One\n *\n * " + body.replace("\n", "\n * ")) == digest
 
 
+def test_whole_licenses_and_usual_notices(spark):
+    # The holders are made up for the test.
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"]
+    whole = ["\n\n".join(textwrap.fill(p, 90) for p in KNOWN_TEXTS[n][0].split("\n\n")) for n in names]
+    whole[-1] = "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n" + KNOWN_TEXTS["BSD-3-Clause"][0].split("reserved.")[1].replace(
+        "the University", "Some One"
+    ).replace("REGENTS", "COPYRIGHT HOLDERS")
+    lines = {
+        "Licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This file is distributed under the terms of the GNU Lesser General Public License v2.1 or later": "LGPL-2.1",
+        "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Released under the Own License.": "Own-1.0",
+    }
+    known = {**KNOWN_TEXTS, "Own-1.0": notices("Own License")}
+    rows = {r["doc_id"]: r for r in scan_licenses(table(spark, [*whole, *(f"words\n{x}\nwords" for x in lines)]), known).collect()}
+    assert [rows[i]["license"] for i in range(len(rows))] == [*names, *[None] * len(lines)]
+    assert [rows[len(names) + i]["notices"] for i in range(len(lines))] == [[n] for n in lines.values()]
+
+
 def test_archives_survive_damage(spark, tmp_path):
     pages = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", "WARC/1.1\r\n\r\nno record"), (5, "u", "é" * 999)]
     folder = str(tmp_path / "warc")
