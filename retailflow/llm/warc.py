@@ -130,8 +130,8 @@ def _parse(data: bytes, at: int) -> Record:
     return Record(at, end + 4, headers, payload, None)
 
 
-def _member(data: bytes, at: int) -> Record:
-    """The record in the gzip member at a position."""
+def _member(data: bytes, at: int) -> list[Record]:
+    """The records in the gzip member at a position, with the gaps between them; all have the member's place."""
     unzip = zlib.decompressobj(31)
     try:
         plain = unzip.decompress(data[at:])
@@ -139,7 +139,11 @@ def _member(data: bytes, at: int) -> Record:
         raise _Damaged("broken gzip member") from None
     if not unzip.eof:
         raise _Damaged("gzip member without end")
-    return _parse(plain, 0)._replace(start=at, end=len(data) - len(unzip.unused_data))
+    end = len(data) - len(unzip.unused_data)
+    found = [r._replace(start=at, end=end) for r in salvage(plain)]
+    if all(r.problem for r in found):
+        raise _Damaged(found[0].problem if found else "empty gzip member")
+    return found
 
 
 _BEGIN = re.compile(rb"\x1f\x8b\x08|(?:(?<=\n)|\A)WARC/1\.")
@@ -150,7 +154,7 @@ def salvage(data: bytes) -> Iterator[Record]:
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
-            record = _member(data, at) if data.startswith(b"\x1f\x8b\x08", at) else _parse(data, at)
+            records = _member(data, at) if data.startswith(b"\x1f\x8b\x08", at) else [_parse(data, at)]
         except _Damaged as e:
             if gap is None:
                 gap, problem = at, str(e)
@@ -160,8 +164,8 @@ def salvage(data: bytes) -> Iterator[Record]:
         if gap is not None:
             yield Record(gap, at, {}, b"", problem)
             gap = None
-        yield record
-        at = record.end
+        yield from records
+        at = records[-1].end
     if gap is not None:
         yield Record(gap, len(data), {}, b"", problem)
 
@@ -170,9 +174,9 @@ _READ = "path string, start bigint, end bigint, record_id string, record_type st
 
 
 def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records and gaps of all archives in a folder.
+    """The records and gaps of all archives in a folder, whatever their names; Spark skips those with _ or . in front.
 
-    Columns: ``path, start, end`` (where it lies), ``record_id, record_type, refers_to, url, payload_bytes,
+    Columns: ``path, start, end`` (where it or its gzip member lies), ``record_id, record_type, refers_to, url, payload_bytes,
     payload_digest, payload``, and ``problem``, which is null for records and tells what is wrong with a gap.
     A revisit has the length and digest of the payload that it refers to, but no payload.
     """
@@ -196,5 +200,5 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
+    files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return files.mapInArrow(read, _READ)

@@ -243,6 +243,15 @@ def test_whole_licenses_and_usual_notices(spark):
     assert [rows[len(names) + i]["notices"] for i in range(len(lines))] == [[n] for n in lines.values()]
 
 
+def test_archives_of_other_names_and_members_of_several_records(spark, tmp_path):
+    record = b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    first, second, third = (record % k for k in range(3))
+    (tmp_path / "x.warc.gz").write_bytes(gzip.compress(first + b"no record\n" + second) + gzip.compress(third))
+    rows = read_warc(spark, str(tmp_path)).collect()
+    assert [r["record_id"] for r in rows] == ["<0>", None, "<1>", "<2>"]
+    assert [r["problem"] for r in rows] == [None, "no version line", None, None]
+
+
 def test_archives_survive_damage(spark, tmp_path):
     pages = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", "WARC/1.1\r\n\r\nno record"), (5, "u", "é" * 999)]
     folder = str(tmp_path / "warc")
