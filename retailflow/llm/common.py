@@ -84,3 +84,21 @@ def group_bounds(*keys: np.ndarray) -> np.ndarray:
         for k in keys:
             changed[1:] |= k[1:] != k[:-1]
     return np.append(np.flatnonzero(changed), n)
+
+
+#: ASCII letters in lower case and digits as they are, other ASCII characters as spaces; other bytes stay.
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+
+
+def plain_text(text: bytes) -> bytes:
+    """UTF-8 text with A-Z in lower case and a space for every other ASCII character but digits and a-z.
+
+    Every byte keeps its place.  ``plain_text(t).split()`` gives the words, free of case and punctuation.
+    """
+    return text.translate(_PLAIN)
+
+
+def in_parts(df: DataFrame, size: Column, limit: int) -> list[DataFrame]:
+    """``df`` split by hash so that the summed ``size`` of each part is about ``limit`` at most, to collect one at a time."""
+    parts = -(-(df.agg(F.sum(size)).first()[0] or 0) // limit) or 1
+    return [df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(parts)) == part) for part in range(parts)]

@@ -62,7 +62,7 @@ def mixing_plan(
 
     Returns ``(sized, cuts)``: ``sized`` has ``doc_id, source, size, key`` per row of ``docs``; ``cuts`` has
     ``source, source_size, target, epochs, last_key`` per source.  A document is taken ``epochs`` times, and
-    once more if its key is at most ``last_key``.  The last document taken is the one whose middle word still
+    once more if its key is at most ``last_key`` (null: none is).  The last document taken is the one whose middle word still
     lies within the budget, so a source misses its target by half a document at most.
     """
     sized = staged(
@@ -87,7 +87,7 @@ def mixing_plan(
         sums.withColumn("before", F.coalesce(F.sum("tokens").over(along), F.lit(0)))
         .alias("s")
         .join(budget.alias("b"), F.col("s.source").eqNullSafe(F.col("b.source")))
-        .filter((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("tokens")))
+        .filter((F.col("rest") > 0) & (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("tokens")))
         .select("s.source", "bucket", "before", "rest")
     )
     ends = broadcast_if_small(staged(ends))
@@ -98,8 +98,8 @@ def mixing_plan(
         .withColumn("middle", F.col("before") + F.sum("size").over(within) - F.col("size") / 2)
         .groupBy("d.source", "e.bucket")
         .agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("key"))).alias("inside"))
-        # None of the bucket's documents fits: the cut is just before the bucket.
-        .select(F.col("source"), F.coalesce("inside", F.shiftleft(F.col("bucket"), 64 - BUCKET_BITS) - 1).alias("last_key"))
+        # None of the bucket's documents fits: the cut is just before the bucket, or there is none before the lowest.
+        .select(F.col("source"), F.coalesce("inside", F.try_subtract(F.shiftleft(F.col("bucket"), 64 - BUCKET_BITS), F.lit(1))).alias("last_key"))
     )
     cuts = (
         budget.alias("b")

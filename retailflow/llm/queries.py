@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailflow.session import scratch_path
 
+from .leaks import benchmark_leaks
 from .licenses import scan_licenses
 from .mixing import mix_report
 from .near_duplicates import near_duplicates
@@ -16,6 +17,7 @@ from .packing import pack_documents
 from .quality import judge_quality
 from .repeated_text import repeat_report
 from .reputation import UrlRule, judge_urls
+from .search import best_documents
 from .toxicity import FactorizationMachine, score_toxicity, train_toxicity
 from .warc import read_warc, write_warc
 
@@ -103,3 +105,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _page(record_id: str) -> Column:
     return F.regexp_extract(record_id, r"urn:page:(-?\d+)", 1).cast("long")
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, to see what the corpus knows about it."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold benchmark items, and how much of their text these make up."""
+    found = benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -273,3 +273,28 @@ def test_archives_survive_damage(spark, tmp_path):
     parts = list(salvage(b"".join(members)))
     assert [bool(r.problem) for r in parts] == [False, True, False, False, False]
     assert parts[1].end == len(members[0]) + len(members[1])
+
+
+def test_sources_stop_at_three_times_their_size(spark):
+    # Source a is small and weighs most, so it reaches its limit; every bucket of keys holds some of its documents.
+    rows = [(k, "w " * (k % 4), "a") for k in range(5000)] + [(k, "w " * 90, ["b", "c", None][k % 3]) for k in range(5000, 6500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mix_report(docs).collect()
+    sizes = {s: sum(len(t.split()) for _, t, own in rows if own == s) for s in ("a", "b", "c", None)}
+    left, targets, weights = sum(sizes.values()), {}, {"a": 5, "b": 2, "c": 1, None: 5}
+    while weights:
+        share = {s: left * w / sum(weights.values()) for s, w in weights.items()}
+        full = [s for s in share if share[s] > 3 * sizes[s]] or list(share)
+        for s in full:
+            targets[s] = min(share[s], 3 * sizes[s])
+            left -= targets[s]
+            del weights[s]
+    assert targets["a"] == 3 * sizes["a"]
+    source = {k: s for k, _, s in rows}
+    for s, target in targets.items():
+        own = [r for r in found if source[r["doc_id"]] == s]
+        assert {round(r["target"], 3) for r in own} == {round(target, 3)}
+        assert abs(sum(r["taken"] for r in own) - target) <= 45 and all(r["taken"] <= 3 * r["size"] for r in own)
+    alone = mix_report(docs.filter("source = 'a'")).collect()
+    assert all(r["taken"] == r["size"] for r in alone)
+    assert {r["taken"] for r in mix_report(docs.filter("text = ''")).collect()} == {0}
