@@ -7,12 +7,23 @@ which makes the casts below exact.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "UTC"
 
 
+def time_literal(time: datetime | str) -> Column:
+    """An instant given as a UTC wall time, or as a ``datetime`` with a zone."""
+    if isinstance(time, datetime):
+        if time.tzinfo is not None:
+            time = time.astimezone(timezone.utc).replace(tzinfo=None)
+        time = time.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(time).cast("timestamp_ntz").cast("timestamp")
+
+
 def utc_wall_time(ts: Column) -> Column:
     """A zoned timestamp as a zone-less UTC wall time."""
     return ts.cast("timestamp_ntz")

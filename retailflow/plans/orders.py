@@ -29,12 +29,12 @@ percent of all orders; one variant is on a tenth of all lines).
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions.dates import DEFAULT_ZONE, next_day, utc_wall_time
+from retailflow.functions.dates import DEFAULT_ZONE, next_day, time_literal, utc_wall_time
 from retailflow.functions.json import json_field_text
 from retailflow.functions.money import checked_line_amount, line_amount, order_total
 from retailflow.functions.platform import DEFAULT_PLATFORM_RULES, classify_platform
@@ -53,15 +53,6 @@ PAYMENT_PROVIDER = "payu"
 TEST_PINCODE = "888888"
 
 
-def _ts_literal(watermark: datetime | str) -> Column:
-    """A watermark as a timestamp literal read as a UTC wall time."""
-    if isinstance(watermark, datetime):
-        if watermark.tzinfo is not None:
-            watermark = watermark.astimezone(timezone.utc).replace(tzinfo=None)
-        watermark = watermark.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(watermark).cast("timestamp_ntz").cast("timestamp")
-
-
 def changed_orders(src: SourceTables, watermark: datetime | str = DEFAULT_WATERMARK) -> DataFrame:
     """Orders updated strictly after ``watermark`` whose status qualifies.
 
@@ -70,7 +61,7 @@ def changed_orders(src: SourceTables, watermark: datetime | str = DEFAULT_WATERM
     """
     o = src.shop_order
     return o.filter(
-        (F.col("updated_at") > _ts_literal(watermark))
+        (F.col("updated_at") > time_literal(watermark))
         & F.col("ts_order_status").isNotNull()
         & ~F.col("ts_order_status").isin(*EXCLUDED_STATUSES)
     )
@@ -209,6 +200,14 @@ def _order_sessions(src: SourceTables, watermark: datetime | str, zone: str, pla
         o.join(c, "customer_id", "inner")
         .join(ps, "cart_id", "inner")
         .join(ct, "cart_id", "left")
+        # Only the two values read from the JSON texts travel on.
+        .withColumns(
+            {
+                "mode": json_field_text(F.col("ps_data"), "mode"),
+                "platform": classify_platform(json_field_text(F.col("context"), "user_agent"), platform_rules),
+            }
+        )
+        .drop("ps_data", "context")
         .join(a, "billing_address_id", "left")
         .repartition("o_id")
         .join(ll, "o_id", "left")
@@ -224,11 +223,11 @@ def _order_sessions(src: SourceTables, watermark: datetime | str, zone: str, pla
         F.col("phone").alias("contact"),
         F.col("distributor_name").alias("distributor"),
         order_total(F.col("ps_amount"), F.col("discount_value")).alias("total_amount"),
-        json_field_text(F.col("ps_data"), "mode").alias("mode"),
+        "mode",
         "city",
         "province",
         "ts_pincode",
-        classify_platform(json_field_text(F.col("context"), "user_agent"), platform_rules).alias("platform"),
+        "platform",
         "updated_at",
     )
 
@@ -371,7 +370,7 @@ def excluded_orders(src: SourceTables, watermark: datetime | str = DEFAULT_WATER
     )
     joined = o.join(customers, o.customer_id == customers.c_id, "left").join(has_payu, "cart_id", "left")
     reason = (
-        F.when(F.col("updated_at") <= _ts_literal(DEFAULT_WATERMARK if watermark is None else watermark), "not_changed")
+        F.when(F.col("updated_at") <= time_literal(DEFAULT_WATERMARK if watermark is None else watermark), "not_changed")
         .when(F.col("ts_order_status").isNull() | F.col("ts_order_status").isin(*EXCLUDED_STATUSES), "status")
         .when(F.col("c_id").isNull(), "no_customer")
         .when(F.col("ts_pincode").isNull() | (F.col("ts_pincode") == TEST_PINCODE), "test_or_missing_pincode")

@@ -1,5 +1,6 @@
 """Readers for the shop's source tables: Parquet folders and JDBC databases."""
 
+from retailflow.sources.database import DatabaseTables
 from retailflow.sources.tables import SourceTables, SchemaMismatch, read_source, source_row_counts
 
-__all__ = ["SourceTables", "SchemaMismatch", "read_source", "source_row_counts"]
+__all__ = ["DatabaseTables", "SourceTables", "SchemaMismatch", "read_source", "source_row_counts"]

@@ -11,11 +11,13 @@ file footers only and scans no data.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.functions.dates import time_literal
 from retailflow.schemas import ORDER_CHANGE_SCHEMA, SOURCE_SCHEMAS
 from retailflow.session import ensure_utc
 
@@ -107,7 +109,8 @@ def read_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 class SourceTables(Mapping[str, DataFrame]):
     """The shop's source tables, read lazily and conformed once each.
 
-    ``SourceTables.parquet(spark, folder)`` reads ``folder/<table>.parquet``;
+    ``SourceTables.parquet(spark, folder)`` reads ``folder/<table>.parquet``
+    (for databases see ``DatabaseTables``);
     ``SourceTables.frames(spark, {...})`` wraps DataFrames from any reader
     (JDBC, a stream's micro-batch, a test).  ``replace`` returns a copy with
     some tables swapped, which is how a micro-batch of orders or a filtered
@@ -124,33 +127,6 @@ class SourceTables(Mapping[str, DataFrame]):
     def parquet(cls, spark: SparkSession, base_dir: str) -> "SourceTables":
         return cls(spark, lambda name: read_source(spark, base_dir, name))
 
-    @classmethod
-    def jdbc(
-        cls,
-        spark: SparkSession,
-        url: str,
-        properties: Mapping[str, str] | None = None,
-        partition_columns: Mapping[str, str] | None = None,
-        num_partitions: int = 8,
-    ) -> "SourceTables":
-        """Read the sources from a relational database over JDBC.
-
-        ``partition_columns`` names, per table, a numeric column to split the
-        read on (for example ``{"line_item": "order_id"}``), so large tables
-        are read by ``num_partitions`` executors in parallel key ranges.
-        Filters and column selections of the plans are pushed into each query.
-        """
-        from retailflow.sources.jdbc import read_jdbc_table
-
-        split = dict(partition_columns or {})
-
-        def load(name: str) -> DataFrame:
-            column = split.get(name)
-            raw = read_jdbc_table(spark, url, name, properties, column, num_partitions if column else None)
-            return conform(raw, name)
-
-        return cls(spark, load)
-
     @classmethod
     def frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "SourceTables":
         conformed = {name: conform(df, name) for name, df in frames.items()}
@@ -178,6 +154,21 @@ class SourceTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SOURCE_SCHEMAS)
 
+    def orders_since(self, watermark: datetime, folder: str) -> "SourceTables":
+        """These tables for a job on the orders changed after ``watermark``.
+
+        Lines and discounts are narrowed to the range of the changed orders' ids, so scans skip the rest of the
+        files.  Sources that change while they are read keep a consistent view in ``folder``.
+        """
+        changed = self.shop_order.filter(F.col("updated_at") > time_literal(watermark))
+        low, high = changed.agg(F.min("id"), F.max("id")).first()
+        if low is None:
+            return self.replace(line_item=self.line_item.limit(0), loyalty_ledger=self.loyalty_ledger.limit(0))
+        return self.replace(
+            line_item=self.line_item.filter(F.col("order_id").between(low, high)),
+            loyalty_ledger=self.loyalty_ledger.filter(F.col("reference_id").between(low, high)),
+        )
+
     def replace(self, **tables: DataFrame) -> "SourceTables":
         """A copy whose named tables are replaced by the given DataFrames."""
         copy = SourceTables(self.spark, self._loader, self._frames)

@@ -10,11 +10,11 @@ recorded and the other still runs.  Prints each table's latest status.
 from __future__ import annotations
 
 import argparse
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from retailflow.sources.tables import SPLIT_COLUMNS, SourceTables
+from retailflow.sources import DatabaseTables, SourceTables
 from retailflow.sync.database import DatabaseWarehouse
 from retailflow.sync.jobs import Warehouse, backfill_orders, refresh_products, sync_orders
 
@@ -25,13 +25,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--warehouse", required=True, help="folder of the targets and the sync log, or a JDBC URL")
     parser.add_argument("--jdbc-driver", help="class of the JDBC driver, if its URL doesn't imply it")
     parser.add_argument("--set-aside", action="store_true", help="quarantine rows without a full key")
+    parser.add_argument("--lookback-days", type=float, default=0, help="re-read orders changed this long before the last run's newest")
     parser.add_argument("--backfill-from", help="reload orders changed after this UTC time, e.g. 2024-01-01")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("retailflow-sync").getOrCreate()
     properties = {"driver": args.jdbc_driver} if args.jdbc_driver else {}
     if args.source.startswith("jdbc:"):
-        src = SourceTables.jdbc(spark, args.source, properties, SPLIT_COLUMNS)
+        src = DatabaseTables(spark, args.source, properties)
     else:
         src = SourceTables.parquet(spark, args.source)
     if args.warehouse.startswith("jdbc:"):
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.backfill_from:
         backfill_orders(src, warehouse, datetime.fromisoformat(args.backfill_from))
     else:
-        sync_orders(src, warehouse, set_aside=args.set_aside)
+        sync_orders(src, warehouse, set_aside=args.set_aside, lookback=timedelta(days=args.lookback_days))
     refresh_products(src, warehouse)
     for row in warehouse.log.status().orderBy("table_name").collect():
         print(f"{row['table_name']}: {row['status']} rows={row['rows_synced']} "

@@ -7,7 +7,7 @@ same rows), sets aside or rejects rows without a full key, upserts the rest
 into the orders target as a new atomic version, and records the run.  The
 next watermark is the greatest ``updated_at`` of the extracted orders, not
 the clock, so changes made while a run is in flight are picked up by the
-next one.
+next one.  A live database is read as of one moment (``DatabaseTables``).
 
 ``refresh_products`` replaces the products target with the catalogue, and
 ``run_all_syncs`` runs both, isolating a failure in one from the other.
@@ -16,9 +16,10 @@ next one.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,16 +37,20 @@ from retailflow.schemas import ORDER_COLUMNS, ORDERS_KEY, ORDERS_SCHEMA, PRODUCT
 from retailflow.session import checkpoint_root, ensure_utc, new_run_id, utc_now
 from retailflow.sinks.files import VersionedTable, read_parquet_or_none, remove_own_folder, stage
 from retailflow.sources.tables import SourceTables
-from retailflow.sync.log import FAILED, SUCCESS, SyncLog
+from retailflow.sync.log import DEFAULT_WATERMARK, FAILED, SUCCESS, SyncLog
 
 
-def order_month(column: str = "order_date"):
-    """The orders target's partition: the calendar month of the order, as 'yyyy-MM'.
+ORDERS_PER_PARTITION = 1_000_000
+_RANGE = "orders-"
 
-    An order's date never changes, so an incremental batch of recently
-    changed orders touches few months, and only those are rewritten.
+
+def order_range(size: int = ORDERS_PER_PARTITION) -> Column:
+    """The orders target's partition: the range of ``size`` order ids that holds the order's.
+
+    So a batch's keys name the partitions that an upsert has to read and rewrite.  New orders have the greatest
+    ids, so most batches touch few of them.
     """
-    return F.date_format(F.col(column), "yyyy-MM")
+    return F.concat(F.lit(_RANGE), F.lpad(F.floor(F.col("order_id") / size).cast("string"), 12, "0"))
 
 
 class Warehouse:
@@ -53,13 +58,14 @@ class Warehouse:
 
     Layout below ``root``: ``orders/``, ``products/`` (versioned tables),
     ``orders_quarantine/`` (append-only, with the run id) and ``_sync_log/``.
+    ``orders_per_partition`` has to stay the same for the life of a warehouse.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, orders_per_partition: int = ORDERS_PER_PARTITION):
         ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
-        self.orders = VersionedTable(spark, f"{self.root}/orders", ORDERS_SCHEMA, partition=order_month)
+        self.orders = VersionedTable(spark, f"{self.root}/orders", ORDERS_SCHEMA, partition=partial(order_range, orders_per_partition))
         self.products = VersionedTable(spark, f"{self.root}/products", PRODUCTS_SCHEMA)
         self.quarantine_path = f"{self.root}/orders_quarantine"
         self.log = SyncLog(spark, f"{self.root}/_sync_log")
@@ -110,10 +116,14 @@ def sync_orders(
     since: datetime | None = None,
     run_at: datetime | None = None,
     raise_errors: bool = False,
+    lookback: timedelta = timedelta(0),
 ) -> SyncResult:
     """One incremental orders sync; see the module doc.
 
-    ``since`` overrides the stored watermark (a backfill).  With
+    ``since`` overrides the stored watermark (a backfill).  With a
+    ``lookback`` every run also re-reads the orders changed up to that long
+    before the watermark, so it loads those that became visible late, such as
+    orders of a long transaction.  With
     ``set_aside`` rows whose order_id or variant_id is NULL go to the
     quarantine and the rest load; without it such a batch fails and the
     target is unchanged.  Failures are recorded in the log and returned
@@ -123,26 +133,26 @@ def sync_orders(
     run_id = new_run_id()
     staging = _staging_path(spark, run_id)
     metrics: dict[str, int] = {}
-    watermark = since
     try:
         warehouse.log.ensure()
-        if watermark is None:
-            watermark = warehouse.log.watermark("orders")
-        batch = stage(order_lines(src, watermark, keep_updated_at=True, keep_source_rows=True), staging)
+        stored = warehouse.log.watermark("orders")
+        start = since if since is not None else max(stored - lookback, DEFAULT_WATERMARK)
+        current = src.orders_since(start, f"{staging}/source")
+        batch = stage(order_lines(current, start, keep_updated_at=True, keep_source_rows=True), f"{staging}/batch")
         stats = batch.agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum("source_rows"), F.lit(0)).alias("extracted"),
             F.count(F.when(null_key_condition(ORDERS_KEY), F.lit(1))).alias("unkeyed"),
             F.max("updated_at").cast("timestamp_ntz").alias("watermark"),
         ).collect()[0]
-        batch_rows, set_aside_rows, new_watermark = int(stats["rows"]), int(stats["unkeyed"]), stats["watermark"]
+        batch_rows, set_aside_rows = int(stats["rows"]), int(stats["unkeyed"])
+        # Orders read again must not move the watermark back.
+        new_watermark = max(stored, stats["watermark"] or stored)
         metrics["rows_extracted"] = int(stats["extracted"])
         metrics["duplicates_dropped"] = metrics["rows_extracted"] - batch_rows
         if batch_rows == 0:
             warehouse.orders.create_if_absent()
             metrics.update(rows_set_aside=0, rows_replaced=0, rows_loaded=0)
-            # A backfill's start time must not become the watermark.
-            stored = watermark if since is None else warehouse.log.watermark("orders")
             rec = warehouse.log.record("orders", 0, SUCCESS, None, stored, run_at, run_id)
             return SyncResult("orders", SUCCESS, 0, rec.last_sync_at, None, run_id, metrics)
 
@@ -176,10 +186,9 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame, run_id: str | None = N
 
     A batch with a NULL or repeated key is rejected before anything is
     written.  Matched rows are replaced whole, new keys inserted.  Only the
-    target's partitions (order months) that the batch touches are rewritten:
-    the months of the batch rows, plus any month already holding one of the
-    batch's keys, found with a semi-join on the key columns.  The new version
-    is committed at once, so readers see all of it or none.
+    target's partitions that hold the batch's order ids are read and
+    rewritten.  The new version is committed at once, so readers see all of it
+    or none.
     """
     if not validated:
         assert_valid_keys(batch, ORDERS_KEY, "orders batch")
@@ -187,12 +196,7 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame, run_id: str | None = N
     if not table.exists():
         table.write(batch, run_id)
         return 0
-    current = table.read()
-    batch_parts = batch.select(table.partition_of(batch).alias("p"))
-    key_parts = current.join(batch.select(*ORDERS_KEY), list(ORDERS_KEY), "left_semi").select(
-        table.partition_of(current).alias("p")
-    )
-    touched = sorted(r["p"] for r in batch_parts.union(key_parts).distinct().collect())
+    touched = _partitions_of(table, batch)
     target = table.read(touched)
     replaced = replaced_rows(target, batch, ORDERS_KEY).count()
     table.replace_partitions(upsert(target, batch, ORDERS_KEY), touched, run_id)
@@ -202,19 +206,25 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame, run_id: str | None = N
 def replace_orders(warehouse: Warehouse, lines: DataFrame, order_ids: DataFrame, run_id: str | None = None) -> None:
     """Replace all rows of the orders in ``order_ids`` (column order_id) by ``lines``, in one commit.
 
-    Orders without lines disappear from the target.  Only the order months
-    that hold one of these orders, before or after, are rewritten.
+    Orders without lines disappear from the target.  Only the partitions that
+    hold one of these orders are rewritten.
     """
     table = warehouse.orders
-    current = table.read()
-    before = current.join(order_ids, "order_id", "left_semi").select(table.partition_of(current).alias("p"))
-    after = lines.select(table.partition_of(lines).alias("p"))
-    touched = sorted(r["p"] for r in before.union(after).distinct().collect())
+    touched = _partitions_of(table, order_ids)
     if touched:
         kept = table.read(touched).join(order_ids, "order_id", "left_anti")
         table.replace_partitions(kept.select(*ORDER_COLUMNS).unionByName(lines.select(*ORDER_COLUMNS)), touched, run_id)
 
 
+def _partitions_of(table: VersionedTable, orders: DataFrame) -> list[str]:
+    """The partitions of the orders target that can hold rows of ``orders`` (column order_id).
+
+    A target written by order month is rewritten whole by its next upsert.
+    """
+    named = {r["p"] for r in orders.select(table.partition_of(orders).alias("p")).distinct().collect()}
+    return sorted(named | {p for p in table.partitions() if not p.startswith(_RANGE)})
+
+
 def _record_failure(warehouse: Warehouse, table: str, error: Exception, run_at, run_id):
     message = f"{type(error).__name__}: {error}"
     try:

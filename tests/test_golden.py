@@ -11,9 +11,11 @@ from decimal import Decimal
 
 import pytest
 from conftest import tables, utc
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from retailflow.functions.json import json_field_text
 from retailflow.operators.cleaning import normalize_columns
 from retailflow.plans.catalog import product_catalog
 from retailflow.plans.orders import order_lines
@@ -141,6 +143,25 @@ def test_g9_missing_mode(spark, data):
     assert rows[0][15] is None
 
 
+@pytest.mark.parametrize(
+    "data, mode",
+    [
+        ('{"mode":1.50,"a":{"mode":1.5}}', "1.50"),
+        ('{"mode":{"b": 1, "a": 1.50}}', '{"b": 1, "a": 1.50}'),
+        ('{"mode":"a"},{"mode":"b"}', None),
+        ('{"mode":"UPI"} trailing', None),
+        (r' { "a" : "x,\"mode\":9}", "mode" : [ 1.0, {"mode": 2.00} , "],}" ] , "z":1}', '[ 1.0, {"mode": 2.00} , "],}" ]'),
+        ('{"a":{"mode":1.0},"mode": -1.0E+2 }', "-1.0E+2"),
+        ('{"a":{"mode":1.0}}', None),
+        ('{"mode":true}', "true"),
+        (r'{"mode":" D\u0041\n"}', " DA\n"),
+        ('{"b":"' + r"\"x" * 20_000 + '","mode":2.50}', "2.50"),
+    ],
+)
+def test_json_fields_keep_their_text(spark, data, mode):
+    assert spark.createDataFrame([(data,)], "t string").select(json_field_text(F.col("t"), "mode")).first()[0] == mode
+
+
 def test_g9_numeric_mode_keeps_its_text(spark):
     rows = orders_of(spark, shop(payment_session=[(1, 1, "payu", 59000, '{"mode":1.50}')]))
     assert rows[0][15] == "1.50"

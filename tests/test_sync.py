@@ -7,7 +7,7 @@ below the session's checkpoint folder.
 from __future__ import annotations
 
 import copy
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -19,7 +19,10 @@ from retailflow.operators.keys import KeyViolation
 from retailflow.plans.orders import order_lines
 from retailflow.schemas import ORDERS_KEY, ORDERS_SCHEMA
 from retailflow.session import new_run_id, scratch_path
-from retailflow.sources.tables import SourceTables
+from retailflow.sources import DatabaseTables, SourceTables
+from retailflow.sources.jdbc import read_jdbc_table
+from retailflow.sinks import jdbc
+from retailflow.sinks.files import VersionedTable
 from retailflow.sinks.jdbc import jdbc_upsert
 from retailflow.streaming import start_orders_change_stream
 from retailflow.sync import Warehouse, backfill_orders, refresh_products, run_all_syncs, sync_orders, upsert_orders
@@ -196,33 +199,37 @@ def test_jdbc_sources_give_the_same_fact(spark, data_dir):
     # Derby stores Spark strings as CLOB, which it cannot compare, so filters
     # stay in Spark for this database; other databases take them pushed down.
     read_props = {**props, "pushDownPredicate": "false"}
-    over_jdbc = SourceTables.jdbc(spark, url, read_props, partition_columns={"line_item": "order_id"}, num_partitions=3)
+    over_jdbc = DatabaseTables(spark, url, read_props, partition_rows=1000)
+    assert over_jdbc.line_item.rdd.getNumPartitions() > 3
     assert rows_of(order_lines(over_jdbc)) == rows_of(order_lines(parquet))
 
 
-def test_upsert_rewrites_only_touched_months(spark):
-    from pyspark.sql import Row
+def order_line(order_id, variant_id, quantity):
+    values = dict(zip(ORDERS_SCHEMA.fieldNames(), EXPECTED_ORDER))
+    return tuple((values | {"order_id": order_id, "variant_id": variant_id, "quantity": quantity}).values())
 
-    wh = warehouse(spark)
-    base = dict(zip(ORDERS_SCHEMA.fieldNames(), EXPECTED_ORDER))
-
-    def line(order_id, variant_id, month, quantity):
-        values = {**base, "order_id": order_id, "variant_id": variant_id, "quantity": quantity,
-                  "order_date": datetime(2024, month, 15)}
-        return Row(**values)
-
-    first = [line(1, 10, 1, 1), line(2, 10, 2, 1), line(3, 10, 3, 1)]
-    upsert_orders(wh, spark.createDataFrame(first, ORDERS_SCHEMA))
-    before = dict(zip(wh.orders.partitions(), [wh.orders._manifest()[1][p] for p in wh.orders.partitions()]))
-    # Order 2 changes in place; order 3's key now arrives dated in April; order 4 is new.
-    batch = [line(2, 10, 2, 5), line(3, 10, 4, 7), line(4, 11, 4, 1)]
-    replaced = upsert_orders(wh, spark.createDataFrame(batch, ORDERS_SCHEMA))
+
+def test_upsert_reads_and_rewrites_only_the_partitions_of_its_keys(spark):
+    wh = Warehouse(spark, scratch_path(spark, "test-warehouse"), orders_per_partition=10)
+    upsert_orders(wh, spark.createDataFrame([order_line(i, 10, 1) for i in (1, 9, 12, 25, 31)], ORDERS_SCHEMA))
+    before = wh.orders._manifest()[1]
+    read = []
+    whole_read, wh.orders.read = wh.orders.read, lambda partitions=None: read.append(partitions) or whole_read(partitions)
+    assert upsert_orders(wh, spark.createDataFrame([order_line(12, 10, 5), order_line(14, 11, 2), order_line(45, 1, 3)], ORDERS_SCHEMA)) == 1
     after = wh.orders._manifest()[1]
-    assert replaced == 2
-    assert after["2024-01"] == before["2024-01"]
-    assert set(after) == {"2024-01", "2024-02", "2024-04"}
-    got = sorted((r["order_id"], r["variant_id"], r["quantity"]) for r in wh.orders.read().collect())
-    assert got == [(1, 10, 1), (2, 10, 5), (3, 10, 7), (4, 11, 1)]
+    assert read == [["orders-000000000001", "orders-000000000004"]]
+    assert [p for p in before if after[p] != before[p]] == ["orders-000000000001"] and len(after) == len(before) + 1
+    got = sorted((r["order_id"], r["variant_id"], r["quantity"]) for r in whole_read().collect())
+    assert got == [(1, 10, 1), (9, 10, 1), (12, 10, 5), (14, 11, 2), (25, 10, 1), (31, 10, 1), (45, 1, 3)]
+
+
+def test_a_target_written_by_month_is_taken_over(spark):
+    wh = warehouse(spark)
+    by_month = VersionedTable(spark, wh.orders.path, ORDERS_SCHEMA, partition=lambda: F.date_format("order_date", "yyyy-MM"))
+    by_month.write(spark.createDataFrame([order_line(1, 10, 1), order_line(2, 10, 1)], ORDERS_SCHEMA))
+    upsert_orders(wh, spark.createDataFrame([order_line(2, 10, 5)], ORDERS_SCHEMA))
+    assert sorted((r["order_id"], r["quantity"]) for r in wh.orders.read().collect()) == [(1, 1), (2, 5)]
+    assert wh.orders.partitions() == ["orders-000000000000"]
 
 
 def test_replayed_stream_batch_is_skipped(spark):
@@ -247,3 +254,55 @@ def test_jdbc_transaction_rolls_back_on_failure(spark):
     with pytest.raises(Exception):
         execute_statements(spark, url, props, ['DELETE FROM orders', 'INSERT INTO no_such_table VALUES (1)'])
     assert spark.read.jdbc(url, "orders", properties=props).count() == 1
+
+
+def test_rows_staged_twice_are_loaded_once(spark, monkeypatch):
+    # A task that fails after its commit runs again and stages the same rows once more.
+    staged = jdbc._write_staged
+
+    def write_twice(rows, url, staging, properties):
+        staged(rows, url, staging, properties)
+        rows.write.jdbc(url, staging, mode="append", properties=properties)
+
+    monkeypatch.setattr(jdbc, "_write_staged", write_twice)
+    url = f"jdbc:derby:memory:twice_{new_run_id().replace('-', '_')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    batch = spark.createDataFrame([order_line(i, 10, i) for i in range(1, 50)], ORDERS_SCHEMA)
+    assert jdbc_upsert(batch, url, "orders", ORDERS_KEY, props)["rows_inserted"] == 49
+    assert jdbc_upsert(batch, url, "orders", ORDERS_KEY, props) == {"rows_deleted": 49, "rows_inserted": 49}
+
+
+def test_key_ranges_are_even_whatever_the_gaps(spark):
+    url = f"jdbc:derby:memory:gaps_{new_run_id().replace('-', '_')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    ids = [*range(500), *range(10**12, 10**12 + 500), None, None]
+    spark.createDataFrame([(i,) for i in ids], "id bigint").write.jdbc(url, "gaps", properties=props)
+    read = read_jdbc_table(spark, url, "gaps", props, "id", partition_rows=100)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1002 and len(sizes) == 10 and max(sizes) <= 102
+    assert read_jdbc_table(spark, url, "gaps", props, "id").rdd.getNumPartitions() == 1
+
+
+def test_an_increment_reads_the_range_of_its_orders(spark, tmp_path, data_dir):
+    parquet = SourceTables.parquet(spark, f"{data_dir}/sf0.001")
+    newest = parquet.shop_order.agg(F.max("updated_at").cast("timestamp_ntz")).first()[0]
+    narrowed = parquet.orders_since(newest - timedelta(days=1), str(tmp_path))
+    for table, key in (("line_item", "order_id"), ("loyalty_ledger", "reference_id")):
+        plan = narrowed[table]._jdf.queryExecution().executedPlan().toString()
+        assert f"PushedFilters: [IsNotNull({key}), GreaterThanOrEqual({key}," in plan
+    since = newest - timedelta(days=1)
+    assert rows_of(order_lines(narrowed, since)) == rows_of(order_lines(parquet, since)) != []
+    assert order_lines(parquet.orders_since(newest, str(tmp_path)), newest).count() == 0
+
+
+def test_a_lookback_loads_orders_that_became_visible_late(spark):
+    late = list(BASE["shop_order"][0])
+    late[0], late[1], late[8] = 2, 1002, utc(2024, 3, 3)
+    first, both = tables(spark, BASE), tables(spark, BASE | {"shop_order": [*BASE["shop_order"], tuple(late)], "line_item": [*BASE["line_item"], (2, 10, "M", 1, 100), (2, None, "M", 1, 100)]})
+    for days, expected in ((0, {1001}), (1, {1001}), (3, {1001, 1002})):
+        wh = warehouse(spark)
+        for src in (first, both, both):
+            sync_orders(src, wh, set_aside=True, raise_errors=True, lookback=timedelta(days=days))
+            assert wh.log.watermark("orders") == datetime(2024, 3, 5)
+        assert {r["order_id"] for r in wh.orders.read().collect()} == expected
+        assert wh.quarantine().count() == len(expected) - 1
