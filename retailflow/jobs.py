@@ -222,6 +222,14 @@ def styles_ordered_together(spark, source_dir):
     return planning.styles_ordered_together(_facts(spark, source_dir))
 
 
+def retailer_style_suggestions(spark, source_dir):
+    return planning.retailer_style_suggestions(_facts(spark, source_dir))
+
+
+def retailer_lapse_risk(spark, source_dir):
+    return planning.retailer_lapse_risk(_facts(spark, source_dir))
+
+
 def variant_demand_forecast(spark, source_dir):
     return planning.variant_demand_forecast(_facts(spark, source_dir))
 

@@ -221,3 +221,12 @@ r AS (SELECT t.*, together / (x.orders + y.orders - together) AS strength
 SELECT style, companion, row_number() OVER (PARTITION BY style ORDER BY strength DESC, companion) AS place, together, strength
 FROM r QUALIFY place <= 10
 """
+RETAILER_STYLE_SUGGESTIONS_SQL = f"""{_F},
+own AS (SELECT DISTINCT customer_id, style FROM f WHERE style IS NOT NULL),
+p AS ({STYLES_ORDERED_TOGETHER_SQL}),
+c AS (SELECT own.customer_id, p.companion AS style, p.style AS because, p.strength FROM own JOIN p ON p.style = own.style
+      WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.customer_id = own.customer_id AND o.style = p.companion)
+      QUALIFY row_number() OVER (PARTITION BY own.customer_id, p.companion ORDER BY p.strength DESC, p.style) = 1)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY strength DESC, style) AS place, style, because, strength
+FROM c QUALIFY place <= 10
+"""

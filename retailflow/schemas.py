@@ -165,3 +165,17 @@ ORDER_CHANGE_SCHEMA = _struct(
     ("updated_at", TS),
     ("arrived_at", TS),
 )
+
+# Distributors as they are called today, which the shop keeps beside its tables.
+DISTRIBUTOR_SCHEMA = _struct(("id", BIGINT), ("business_name", TEXT))
+
+# Daily sales per distributor, and what each order adds to them.
+SALES_TOTALS_SCHEMA = _struct(
+    ("order_id", BIGINT),
+    ("day", T.DateType()),
+    ("distributor", TEXT),
+    ("orders", BIGINT),
+    ("lines", BIGINT),
+    ("quantity", BIGINT),
+    ("revenue", T.DecimalType(21, 2)),
+)

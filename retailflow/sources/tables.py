@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailflow.functions.dates import time_literal
-from retailflow.schemas import ORDER_CHANGE_SCHEMA, SOURCE_SCHEMAS
+from retailflow.schemas import DISTRIBUTOR_SCHEMA, ORDER_CHANGE_SCHEMA, SOURCE_SCHEMAS
 from retailflow.session import ensure_utc
 
 
@@ -106,6 +106,11 @@ def read_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform(spark.read.parquet(f"{base_dir.rstrip('/')}/order_change.parquet"), "order_change", ORDER_CHANGE_SCHEMA)
 
 
+def read_distributors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distributors in ``{base_dir}/tc_distributor.parquet`` conformed to their declared schema."""
+    return conform(spark.read.parquet(f"{base_dir.rstrip('/')}/tc_distributor.parquet"), "tc_distributor", DISTRIBUTOR_SCHEMA)
+
+
 class SourceTables(Mapping[str, DataFrame]):
     """The shop's source tables, read lazily and conformed once each.
 

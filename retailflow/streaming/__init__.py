@@ -3,10 +3,14 @@
 from retailflow.streaming.order_feed import apply_order_changes, start_order_feed
 from retailflow.streaming.orders_stream import order_changes, start_orders_change_stream, upsert_order_batch
 
+from retailflow.streaming.sales_totals import SalesTotals, start_sales_totals
+
 __all__ = [
+    "SalesTotals",
     "apply_order_changes",
     "order_changes",
     "start_order_feed",
     "start_orders_change_stream",
+    "start_sales_totals",
     "upsert_order_batch",
 ]

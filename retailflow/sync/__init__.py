@@ -1,6 +1,8 @@
 """Incremental and full sync jobs with an append-only run log."""
 
 from retailflow.sync.database import DatabaseWarehouse
+from retailflow.sync.details import refresh_order_details
+from retailflow.sync.history import CatalogHistory
 from retailflow.sync.jobs import (
     SyncResult,
     Warehouse,
@@ -14,11 +16,13 @@ from retailflow.sync.jobs import (
 from retailflow.sync.log import SyncLog
 
 __all__ = [
+    "CatalogHistory",
     "DatabaseWarehouse",
     "SyncLog",
     "SyncResult",
     "Warehouse",
     "backfill_orders",
+    "refresh_order_details",
     "refresh_products",
     "replace_orders",
     "run_all_syncs",

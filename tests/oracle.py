@@ -10,6 +10,7 @@ import os
 import duckdb
 
 SHOP_TABLES = (
+    "tc_distributor",
     "shop_order", "shop_customer", "address", "payment_session", "line_item", "cart",
     "loyalty_ledger", "product", "product_variant", "money_amount", "product_category",
     "product_category_product", "order_change",

@@ -50,7 +50,7 @@ CASES.update(
             "product_launch_performance", "order_total_reconciliation", "dangling_line_variants",
             "duplicate_payment_sessions", "repeated_line_items", "loyalty_monthly_activity",
             "text_cleaning_profile", "approx_top_variants", "payment_provider_spellings",
-            "price_at_order_time", "styles_ordered_together",
+            "price_at_order_time", "styles_ordered_together", "retailer_style_suggestions",
         )
     }
 )
