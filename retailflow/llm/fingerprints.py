@@ -6,7 +6,8 @@ cancels the paragraphs that both have.  A cell left with a single digest gives i
 of its other cells uncovers more.  If the differences are too many for the table to be emptied, both texts are
 tabled again with twice the cells.
 
-Paragraphs here are lines, cut further behind the ends of sentences, so texts of few lines compare well too.
+Paragraphs here are lines, cut further behind the ends of sentences, so texts of few lines compare well too.  Long
+pieces without such ends, like lists of words, are cut behind words that a hash picks, wherever these occur.
 Whole batches of texts are handled at once with numpy.
 """
 
@@ -24,16 +25,35 @@ from pyspark.sql import DataFrame
 from .text_arrays import mix
 
 CELLS = 24
-_PARAGRAPH = re.compile(r"[^\n.!?]*[\n.!?]*")
+_PARAGRAPH = re.compile(r"[^\n.!?。！？]*[\n.!?。！？]*")
+LONG_PIECE = 250
 _U = np.uint64
 
 
+def _cut(piece: str) -> Iterator[str]:
+    """A long piece in parts of eight words on average."""
+    part: list[str] = []
+    for word in piece.split():
+        part.append(word)
+        if xxhash.xxh3_64_intdigest(word) % 8 == 0:
+            yield " ".join(part)
+            part = []
+    yield " ".join(part)
+
+
+def _pieces(text: str) -> Iterator[str]:
+    for piece in _PARAGRAPH.findall(text):
+        if len(piece) > LONG_PIECE:
+            yield from _cut(piece)
+        else:
+            yield piece.strip()
+
+
 def paragraph_digests(text: str | None) -> np.ndarray:
     """Digests of the paragraphs of a text; the n-th copy of a paragraph counts as one of its own."""
     seen: dict[str, int] = {}
     digests, copies = [], []
-    for piece in _PARAGRAPH.findall(text or ""):
-        piece = piece.strip()
+    for piece in _pieces(text or ""):
         if piece:
             seen[piece] = copy = seen.get(piece, 0) + 1
             digests.append(xxhash.xxh3_64_intdigest(piece))

@@ -62,7 +62,14 @@ def _gnu(long: str, short: str, version: str) -> tuple[str, ...]:
     names = [f"{name}{mark}{n}" for n in sorted(numbers) for name in (f"GNU {long}", long, f"GNU {short}", short) for mark in (", version ", " v", " ")]
     names += [f"{short}v{n}" for n in sorted(numbers)]
     later = [f"{name}{end}" for name in names for end in (" or later", " or any later version", ", or (at your option) any later version")]
-    return notices(*names, *later) + _identifiers(*(f"{short}-{version}{end}" for end in ("", "-only", "-or-later", "+")))
+    subjects = (f"{kind} is free software; you can redistribute it and/or modify it" for kind in ("This program", "This library", "This file", "This software"))
+    ends = ("", ", or (at your option) any later version", " only", ", or any later version")
+    usual = tuple(
+        f"{subject} under the terms of the GNU {long} as published by the Free Software Foundation{which}{end}."
+        for subject, n, end in product(subjects, sorted(numbers), ends)
+        for which in (f", either version {n} of the License", f", version {n} of the License", f", version {n}")
+    )
+    return notices(*names, *later) + usual + _identifiers(*(f"{short}-{version}{end}" for end in ("", "-only", "-or-later", "+")))
 
 
 def _creative_commons() -> dict[str, tuple[str, ...]]:

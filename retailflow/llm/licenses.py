@@ -30,6 +30,12 @@ _MARKS = re.compile(r"[\W_]+")
 #: Licences name their holder in these clauses too.
 _PARTIES = re.compile(r"\b(neither the name of|software is provided by|in no event shall) (?:\w+ ){1,24}?(?=nor the names of|as is\b|be liable\b)")
 
+#: What often follows the name of a licence in a notice.
+_POINTER = re.compile(
+    r"(?: (?:please )?(?:see|refer to|a copy is in) (?:the )?(?:accompanying |included )?(?:license|copying)(?: (?:md|txt|rst))?(?: file)?"
+    r"(?: for (?:more |full |further )?(?:details|information|terms))?| the license)\Z"
+)
+
 _MARGIN = r"[ \t\r#*/;-]*"  # what may stand before a line in a comment
 _PARAGRAPH_END = re.compile(rf"\n{_MARGIN}(?:\n|\Z)|\Z")
 _YEAR = r"(?:[0-9]{4}\b|<year>|\[year\]|\[yyyy\])"
@@ -85,7 +91,7 @@ def canonical_text(text: str) -> str:
     """A text in lower case without copyright holders and punctuation, in one spelling, with single spaces."""
     text = _RESERVED.sub(" ", _without_holders(text.lower()))
     text = _SPELLINGS.sub(lambda m: SAME_SPELLINGS[m[0]], _MARKS.sub(" ", text)).strip()
-    return _PARTIES.sub(r"\1 ", text)
+    return _POINTER.sub("", _PARTIES.sub(r"\1 ", text))
 
 
 def canonical_digest(text: str) -> str:
@@ -93,11 +99,21 @@ def canonical_digest(text: str) -> str:
     return hashlib.sha256(canonical_text(text).encode()).hexdigest()
 
 
+_GAP = re.compile(rf"\n(?:{_MARGIN}\n)+")
+
+
+def _statements(text: str) -> Iterator[str]:
+    """The lines of a text, and its paragraphs of several lines if it speaks of a licence."""
+    yield from text.split("\n")
+    if re.search("(?i)licen[sc]e", text):
+        yield from (p for p in _GAP.split(text) if "\n" in p)
+
+
 def scan_licenses(docs: DataFrame, known: Mapping[str, tuple[str, ...]] = KNOWN_TEXTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences per document: ``doc_id, text_digest, license, notices``.
 
-    ``license`` is the licence that the whole text is, or null; ``notices`` lists the licences that single lines
-    of it state.  ``known`` maps names to texts, whole licences and notices alike.  A null text counts as empty; rows that share an id are
+    ``license`` is the licence that the whole text is, or null; ``notices`` lists the licences that single lines or
+    paragraphs of it state.  ``known`` maps names to texts, whole licences and notices alike.  A null text counts as empty; rows that share an id are
     reported as one, with the notices of all.
     """
 
@@ -106,7 +122,7 @@ def scan_licenses(docs: DataFrame, known: Mapping[str, tuple[str, ...]] = KNOWN_
             for a in range(0, batch.num_rows, 500):
                 ids, line, digest = [], [], []
                 for i, text in zip(batch.column("doc_id")[a : a + 500].to_pylist(), batch.column("text")[a : a + 500].to_pylist()):
-                    lines = {canonical_digest(x) for x in (text or "").split("\n") if len(x) <= longest}
+                    lines = {canonical_digest(x) for x in _statements(text or "") if len(x) <= longest}
                     ids += [i] * (1 + len(lines))
                     line += [False] + [True] * len(lines)
                     digest += [canonical_digest(text or ""), *lines]

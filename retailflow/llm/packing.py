@@ -28,6 +28,7 @@ SEQUENCE_TOKENS = 4096
 MIN_PIECE = 256
 END_TOKEN = 2
 CACHED_WORDS = 1_000_000
+PARTITION_BYTES = 1 << 28
 
 
 class WordTokenizer(dict):
@@ -151,14 +152,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, partitions: int | None = Non
     as little-endian unsigned 32-bit numbers.  Every row of ``docs`` is packed whole, repeated ones as often as
     they occur; a null or empty text is just the end token, and rows without a source form one of their own.
     ``weights`` are the target proportions of the sources, by default their shares of all tokens.
-    ``partitions`` should let the tokens of a partition fit into a task's memory; by default it is the
-    session's number of shuffle partitions.
+    ``partitions`` should let the tokens of a partition fit into a task's memory; by default there are as many as
+    the session's shuffle partitions, and more if they would hold over ``PARTITION_BYTES`` of text each.
     """
-    spark = docs.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not partitions:
+        size = docs.agg(F.sum(F.octet_length(F.col(columns.get("text_col", "text"))))).first()[0] or 0
+        partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PARTITION_BYTES))
     dealt = staged(
         tokenize(docs, tokenizer, **columns)
-        .withColumn("place", F.xxhash64("doc_id", F.crc32("ids")))
+        # Each row has a number of its own, so copies of a document lie in different places.
+        .withColumn("place", F.xxhash64("doc_id", F.monotonically_increasing_id()))
         .repartition(partitions, "place")
         .sortWithinPartitions("place", "doc_id")
         .drop("place")
@@ -212,5 +215,4 @@ def _credits(counts: list, shares: dict[str | None, float]) -> dict[int, dict[st
         tokens = sum(by_part[part].values())
         for s in owed:
             owed[s] += shares[s] * tokens - by_part[part].get(s, 0)
-            owed[s] = max(-float(SEQUENCE_TOKENS), min(float(SEQUENCE_TOKENS), owed[s]))
     return before

@@ -33,8 +33,8 @@ def _word_windows(words: str) -> Column:
 def _covered_words(windows: str) -> Column:
     """Number of words in those windows of three that occur at least twice.
 
-    A window's position replaces the low bits of its hash, so sorting brings equal windows together.  In order
-    of position, each repeated window covers three words less those that the next one covers too.
+    A window's position replaces the low bits of its hash, so sorting brings equal windows together; neighbours are
+    then compared by their full hashes.  In order of position, each repeated window covers three words less those that the next one covers too.
     """
     w = F.col(windows)
     places = F.pow(F.lit(2), F.length(F.bin(F.size(w)))).cast("long")
@@ -42,7 +42,10 @@ def _covered_words(windows: str) -> Column:
     pairs = F.zip_with(
         placed,
         F.slice(placed, F.lit(2), F.size(w)),
-        lambda x, y: F.when(x - F.pmod(x, places) == y - F.pmod(y, places), F.array(F.pmod(x, places), F.pmod(y, places))),
+        lambda x, y: F.when(
+            (x - F.pmod(x, places) == y - F.pmod(y, places)) & (F.get(w, F.pmod(x, places).cast("int")) == F.get(w, F.pmod(y, places).cast("int"))),
+            F.array(F.pmod(x, places), F.pmod(y, places)),
+        ),
     )
     starts = F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
     gaps = F.zip_with(

@@ -320,8 +320,15 @@ def removed_spans(places: np.ndarray) -> np.ndarray:
 
 
 def _with_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    places = repeated_windows(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("place").alias("_places"))
-    return docs.join(places, docs[id_col] == F.col("_doc"), "left").drop("_doc")
+    """``docs`` with ``_places``, where each row's text holds repeats, as last column."""
+    own = F.col(id_col).cast("long")
+    unclear = docs.groupBy(own.alias("id")).agg(F.count("*").alias("n")).filter("n > 1 or id is null")
+    if not unclear.isEmpty():
+        # Ids that are shared or missing don't tell rows apart.  Rows that are equal hold the same repeats.
+        own = F.xxhash64(id_col, text_col)
+    rows = docs.withColumn("_row", own)
+    places = repeated_windows(rows, "_row", text_col).groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list("place").alias("_places"))
+    return rows.join(places, "_row", "left").select(*[rows[c] for c in docs.columns], "_places")
 
 
 def _each_text(batch: pa.RecordBatch, text: pa.Array, places: pa.Array) -> Iterator[tuple[bytes, np.ndarray, bytes]]:
@@ -336,8 +343,8 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """What removing repeats does to each row: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``.
 
     Texts are UTF-8 bytes.  Every byte is removed that lies in a string of 200 bytes which also starts anywhere
-    else, in the same text or another.  A null text is empty; a row without an id is left whole and compared
-    with nothing.
+    else, in the same text or another.  A null text is empty.  Rows may share an id or have none; each is judged by
+    its own text.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,8 +31,8 @@ class UrlRule(NamedTuple):
         return self.host + self.path
 
 
-#: Suffixes of two labels under which domains are registered.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
+#: Labels that, before a country's two letters, make a suffix under which domains are registered, as in co.uk.
+SECOND_LABELS = ("ac", "co", "com", "edu", "firm", "gen", "go", "gob", "gouv", "gov", "gv", "ind", "info", "ltd", "me", "mil", "ne", "net", "nom", "or", "org", "plc", "sch", "web")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -56,11 +56,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return found
 
 
-def registered_domain(host: Column, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> tuple[Column, Column]:
+def registered_domain(host: Column, second_labels: Sequence[str] = SECOND_LABELS) -> tuple[Column, Column]:
     """The registered domain and the public suffix of a host."""
     labels = F.split(host, r"\.")
     last_two = F.substring_index(host, ".", -2)
-    two = last_two.isin(*suffixes) & (F.size(labels) > 2)
+    in_country = F.length(F.substring_index(host, ".", -1)) == 2
+    two = in_country & F.substring_index(last_two, ".", 1).isin(*second_labels) & (F.size(labels) > 2)
     return (
         F.when(two, F.substring_index(host, ".", -3)).otherwise(last_two),
         F.when(two, last_two).otherwise(F.substring_index(host, ".", -1)),
@@ -95,14 +96,14 @@ def _shrink(members: DataFrame, parent: list[str], max_strength: float) -> DataF
     ).drop("_strength", "_mean", "prior")
 
 
-def host_reputation(outcomes: DataFrame, max_strength: float = 50.0, z: float = 1.645, threshold: float = 0.8) -> DataFrame:
+def host_reputation(outcomes: DataFrame, max_strength: float = 50.0, z: float = 1.645, threshold: float = 0.8, second_labels: Sequence[str] = SECOND_LABELS) -> DataFrame:
     """Reputation per host: ``host, n, bad, bad_rate, bad_rate_low, blocked``.
 
     ``outcomes`` has a ``host`` and ``bad`` (1 bad, 0 good, null unknown) per page.  ``bad_rate`` is the
     posterior mean and ``bad_rate_low`` its lower bound at ``z`` standard deviations; a host without labelled
     pages has the rate of its domain, or else of its suffix, or of all pages.
     """
-    domain, suffix = registered_domain(F.col("host"))
+    domain, suffix = registered_domain(F.col("host"), second_labels)
     hosts = staged(
         outcomes.groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))

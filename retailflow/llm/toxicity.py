@@ -25,6 +25,10 @@ FACTORS = 8
 MAX_EXAMPLES = 20_000
 MIN_DOCUMENTS = 3
 MIN_EVIDENCE = 12.0
+MIN_PAIR_EVIDENCE = 36.0
+#: A pair has to occur in this many positive texts.
+MIN_PAIR_DOCUMENTS = 8
+_BLOCK = 1024
 
 
 class FactorizationMachine(NamedTuple):
@@ -80,9 +84,11 @@ def _without_marks(texts):
 def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epochs: int = 12, min_steps: int = 600, seed: int = 7) -> FactorizationMachine:
     """Fit by stochastic gradient descent with step sizes per parameter.
 
-    Terms in fewer than three of the texts are left out, and those whose share of positive texts is within
-    chance (a likelihood ratio statistic below 12, one term in two thousand by chance).  The result depends
-    only on the texts, their order and labels.
+    A term counts if it is telling by itself or in a pair.  By itself it has to be in three texts, and its share of
+    positive texts must not be within chance (a likelihood ratio statistic of 12, which one term in two thousand
+    reaches by chance).  A pair is telling if texts with both terms are positive far more often than those with
+    either (a statistic of 36, as there are millions of pairs).  The result depends only on the texts, their order
+    and labels.
     """
     sizes = np.fromiter(map(len, terms), np.int64, len(terms))
     flat = np.concatenate(terms) if terms else np.zeros(0, np.int64)
@@ -91,6 +97,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epo
     positive = np.bincount(place, np.repeat(labels, sizes), len(names))
     evidence = 2 * (_surprise(positive, count * share) + _surprise(count - positive, count * (1 - share)))
     common = (count >= MIN_DOCUMENTS) & (evidence >= MIN_EVIDENCE)
+    common[_telling_in_pairs(np.repeat(np.arange(len(terms)), sizes), place, labels, positive, count)] = True
     new = np.cumsum(common) - 1
     keep = common[place]
     row = np.repeat(np.arange(len(terms)), sizes)[keep]
@@ -123,6 +130,35 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epo
     return FactorizationMachine(names, float(bias), w, v)
 
 
+def _telling_in_pairs(row: np.ndarray, place: np.ndarray, labels: np.ndarray, positive: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Terms of pairs that tell more together than the more telling one does alone."""
+    often = np.flatnonzero(positive >= MIN_PAIR_DOCUMENTS)
+    number = np.full(len(count), -1)
+    number[often] = np.arange(len(often))
+    kept = number[place] >= 0
+    row, term = row[kept], number[place[kept]]
+    alone = (positive[often] + 1) / (count[often] + 2)
+    telling = np.zeros(len(often), bool)
+    for a in range(0, len(often), _BLOCK):
+        # Texts with both terms, all and positive ones, for a block of terms against all others.
+        both = np.zeros((2, min(_BLOCK, len(often) - a), len(often)), np.float32)
+        for first in range(0, len(labels), _BLOCK):
+            low, high = np.searchsorted(row, [first, first + _BLOCK])
+            holds = np.zeros((min(_BLOCK, len(labels) - first), len(often)), np.float32)
+            holds[row[low:high] - first, term[low:high]] = 1
+            own = holds[:, a : a + _BLOCK]
+            both[0] += own.T @ holds
+            hits = labels[first : first + _BLOCK] > 0
+            both[1] += own[hits].T @ holds[hits]
+        x, y = np.nonzero(both[1] >= MIN_PAIR_DOCUMENTS)
+        n, hits = both[0][x, y].astype(float), both[1][x, y].astype(float)
+        expected = np.maximum(alone[a + x], alone[y])
+        evidence = 2 * (_surprise(hits, n * expected) + _surprise(n - hits, n * (1 - expected)))
+        found = (a + x != y) & (hits > n * expected) & (evidence >= MIN_PAIR_EVIDENCE)
+        telling[a + x[found]] = telling[y[found]] = True
+    return often[telling]
+
+
 def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return seen * np.log(np.maximum(seen, 1e-9) / expected)
 

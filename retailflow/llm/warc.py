@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from .common import broadcast_if_small, staged
 
 RECORDS_PER_FILE = 2_000
+_BLOCK = 1 << 16
 _END = "\r\n\r\n"
 _DATE = "2024-01-01T00:00:00Z"
 
@@ -58,17 +59,9 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
     """Write a record per row of ``pages`` to new archives in ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the largest id keeps the
-    payload.  A null payload is empty; repeated rows give repeated records.
+    payload.  A null payload is empty; repeated rows give repeated records, and rows that share an id keep each its own.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw = [(t or "").encode() for t in batch.column("payload").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), pa.array([hashlib.sha1(r).digest() for r in raw], pa.binary()), pa.array(map(len, raw), pa.int64())],
-                ["page_id", "digest", "size"],
-            )
-
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
@@ -76,11 +69,13 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
                 yield pa.RecordBatch.from_arrays([pa.array([_record(*row, date) for row in zip(*columns)], pa.string())], ["value"])
 
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(payload_col).alias("payload"))
-    sizes = staged(rows.select("page_id", "payload").mapInArrow(digests, "page_id bigint, digest binary, size bigint"))
+    # Pages that share an id may have different payloads.
+    rows = rows.withColumn("digest", F.unhex(F.sha1(F.coalesce("payload", F.lit("")).cast("binary"))))
+    sizes = staged(rows.select("page_id", "digest", F.coalesce(F.octet_length("payload"), F.lit(0)).alias("size")))
     shared = sizes.filter(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = staged(sizes.join(shared, "digest").filter("page_id <> refers_to").select("page_id", "refers_to").distinct())
+    revisits = staged(sizes.join(shared, "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct())
     (
-        rows.join(broadcast_if_small(revisits), "page_id", "left")
+        rows.join(broadcast_if_small(revisits), ["page_id", "digest"], "left")
         .select("page_id", "url", "payload", "refers_to")
         .mapInArrow(records, "value string")
         .write.option("lineSep", _END)
@@ -132,15 +127,18 @@ def _parse(data: bytes, at: int) -> Record:
 
 def _member(data: bytes, at: int) -> list[Record]:
     """The records in the gzip member at a position, with the gaps between them; all have the member's place."""
-    unzip = zlib.decompressobj(31)
+    unzip, parts, end = zlib.decompressobj(31), [], at
     try:
-        plain = unzip.decompress(data[at:])
+        while not unzip.eof and end < len(data):
+            block = data[end : end + _BLOCK]
+            parts.append(unzip.decompress(block))
+            end += len(block)
     except zlib.error:
         raise _Damaged("broken gzip member") from None
     if not unzip.eof:
         raise _Damaged("gzip member without end")
-    end = len(data) - len(unzip.unused_data)
-    found = [r._replace(start=at, end=end) for r in salvage(plain)]
+    end -= len(unzip.unused_data)
+    found = [r._replace(start=at, end=end) for r in salvage(b"".join(parts))]
     if all(r.problem for r in found):
         raise _Damaged(found[0].problem if found else "empty gzip member")
     return found

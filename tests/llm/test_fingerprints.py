@@ -35,3 +35,10 @@ def test_compare_versions_keeps_other_columns(spark):
     assert [r["near_new"] for r in out] == [1.0, 0.0, 0.0]
     assert out[0]["fingerprint"] == out[0]["new_fingerprint"]
     assert compare_versions(df.limit(0), "old", {"new": "new"}).count() == 0
+
+
+def test_texts_without_sentences_compare_too():
+    # Made-up lists of words, of which one differs in its last third.
+    words = [f"w{k * 7919 % 1000}" for k in range(600)]
+    whole, edited = paragraph_digests(" ".join(words)), paragraph_digests(" ".join(words[:400] + words[:200]))
+    assert 0.4 < likeness([whole], [edited])[0] < 0.9
