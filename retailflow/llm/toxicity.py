@@ -27,8 +27,9 @@ MIN_DOCUMENTS = 3
 MIN_EVIDENCE = 12.0
 MIN_PAIR_EVIDENCE = 36.0
 #: A pair has to occur in this many positive texts.
-MIN_PAIR_DOCUMENTS = 8
-_BLOCK = 1024
+MIN_PAIR_DOCUMENTS = 20
+#: Terms compared with all others at once, and texts counted at once; both bound the driver's memory.
+_TERMS, _TEXTS = 256, 1024
 
 
 class FactorizationMachine(NamedTuple):
@@ -139,16 +140,16 @@ def _telling_in_pairs(row: np.ndarray, place: np.ndarray, labels: np.ndarray, po
     row, term = row[kept], number[place[kept]]
     alone = (positive[often] + 1) / (count[often] + 2)
     telling = np.zeros(len(often), bool)
-    for a in range(0, len(often), _BLOCK):
+    for a in range(0, len(often), _TERMS):
         # Texts with both terms, all and positive ones, for a block of terms against all others.
-        both = np.zeros((2, min(_BLOCK, len(often) - a), len(often)), np.float32)
-        for first in range(0, len(labels), _BLOCK):
-            low, high = np.searchsorted(row, [first, first + _BLOCK])
-            holds = np.zeros((min(_BLOCK, len(labels) - first), len(often)), np.float32)
+        both = np.zeros((2, min(_TERMS, len(often) - a), len(often)), np.float32)
+        for first in range(0, len(labels), _TEXTS):
+            low, high = np.searchsorted(row, [first, first + _TEXTS])
+            holds = np.zeros((min(_TEXTS, len(labels) - first), len(often)), np.float32)
             holds[row[low:high] - first, term[low:high]] = 1
-            own = holds[:, a : a + _BLOCK]
+            own = holds[:, a : a + _TERMS]
             both[0] += own.T @ holds
-            hits = labels[first : first + _BLOCK] > 0
+            hits = labels[first : first + _TEXTS] > 0
             both[1] += own[hits].T @ holds[hits]
         x, y = np.nonzero(both[1] >= MIN_PAIR_DOCUMENTS)
         n, hits = both[0][x, y].astype(float), both[1][x, y].astype(float)
