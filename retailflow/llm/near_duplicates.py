@@ -13,8 +13,9 @@
    groups of near duplicates.
 
 Lists and clusters are handled without emitting their pairs: each document is sent on with the first one that
-it reaches.  A list or cluster that is too long for a task is cut into blocks, and every pair of blocks is
-handled by a task of its own, so no link is lost.
+it reaches.  A list that is too long for a task is cut into blocks, and every pair of blocks is handled by a task
+of its own, so no link is lost.  A cluster too large for a task is cut into blocks that share some representatives.
+Most members are linked through these; only those still apart from the largest group then meet all blocks.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ MIN_MATCHES = 30
 LIST_BLOCK = 16_384
 CLUSTER_BLOCK = 2_048
 CLUSTER_SHINGLES = 1_000_000
+#: About so many members of a large cluster are in all of its blocks.
+REPRESENTATIVES = 64
 
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).reshape(2, -1) | np.uint64(1)
 
@@ -150,6 +153,63 @@ def _in_blocks(df: DataFrame, blocks, key: str) -> DataFrame:
     )
 
 
+def _blocks(members: Column, shingles: Column) -> Column:
+    """How many blocks so many members with so many shingles need."""
+    return F.ceil(F.greatest(members / CLUSTER_BLOCK, shingles / CLUSTER_SHINGLES, F.lit(1))).cast("long")
+
+
+def _links(members: DataFrame) -> DataFrame:
+    """Confirmed links ``a, b`` between members that share a ``part`` of their cluster."""
+    return (
+        members.select("node", "text", "cluster", F.explode("parts").alias("part"))
+        .repartition("cluster", "part")
+        .sortWithinPartitions("cluster", "part", "node")
+        .mapInArrow(_confirmed, "a bigint, b bigint")
+    )
+
+
+def _groups(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Components of the confirmed links within ``clusters``: ``node, component``.
+
+    ``clusters`` holds ``node, cluster, size`` and the keys ``_doc, _d1, _d2`` under which the texts are found.
+    """
+    keys = ["_doc", "_d1", "_d2"]
+    rows = _with_digests(texts, "doc_id", "text")
+
+    def with_texts(members: DataFrame) -> DataFrame:
+        return rows.join(members, keys).dropDuplicates(keys)
+
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), _blocks(F.count("*"), F.sum("size")).alias("blocks"))
+    members = clusters.join(sizes, "cluster")
+    shared = F.pmod(F.xxhash64("node", F.lit(1)), "n") < F.least(F.lit(REPRESENTATIVES), F.col("n") / F.col("blocks") / 2)
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    found = connected_components(_links(with_texts(members.withColumn("parts", F.when(shared, every).otherwise(F.array(own))))))
+
+    large = members.filter("blocks > 1").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = large.groupBy("cluster", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    largest = groups.groupBy("cluster").agg(
+        F.max(F.struct("n", "component", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    )
+    split = staged(
+        largest.filter("n > main.n").select(
+            "cluster",
+            F.col("main.component").alias("main"),
+            _blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("apart"),
+            _blocks(F.col("main.n"), F.col("main.size")).alias("together"),
+        )
+    )
+    if split.isEmpty():
+        return found
+    # Blocks of members that are still apart come first; each meets all blocks, and the others meet only these.
+    is_apart, total = F.col("component") != F.col("main"), F.col("apart") + F.col("together")
+    own = F.when(is_apart, F.pmod(F.xxhash64("node"), "apart")).otherwise(F.col("apart") + F.pmod(F.xxhash64("node"), "together"))
+    others = F.sequence(F.lit(0).cast("long"), F.when(is_apart, total).otherwise(F.col("apart")) - 1)
+    parts = F.transform(others, lambda other: F.least("own", other) * F.col("total") + F.greatest("own", other))
+    rest = large.drop("blocks", "n").join(split, "cluster").withColumns({"own": own, "total": total}).withColumn("parts", parts)
+    return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(with_texts(rest))))
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """Links ``a, b`` that join all documents whose signatures agree in ``MIN_MATCHES`` coordinates."""
     posted = sets.select("node", F.explode("keys").alias("key"))
@@ -206,14 +266,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     sets = described.filter("n_shingles > 0").withColumnRenamed("row", "node").join(equal.select("node"), "node", "left_semi")
 
     clusters = connected_components(_candidates(sets)).withColumnRenamed("component", "cluster")
-    clusters = staged(clusters.join(equal, "node"))
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
-    wanted = clusters.join(sizes, "cluster").select("node", "cluster", "n", "shingles", *[F.col(a).alias(b) for a, b in (("first", "_doc"), ("d1", "_d1"), ("d2", "_d2"))])
-    members = _with_digests(texts, "doc_id", "text").join(wanted, ["_doc", "_d1", "_d2"]).dropDuplicates(["_doc", "_d1", "_d2"])
-    blocks = F.greatest(F.col("n") / CLUSTER_BLOCK, F.col("shingles") / CLUSTER_SHINGLES)
-    links = _in_blocks(members, blocks, "cluster").select("node", "text", "cluster", "part").mapInArrow(_confirmed, "a bigint, b bigint")
-
-    components = connected_components(links)
+    members = clusters.join(equal, "node").select("node", "cluster", "size", F.col("first").alias("_doc"), F.col("d1").alias("_d1"), F.col("d2").alias("_d2"))
+    components = _groups(texts, staged(members))
     heads = components.join(equal, "node").groupBy("component").agg(F.min(F.struct("first", "node")).alias("head"))
     named = equal.join(components.join(heads, "component").select("node", "head"), "node", "left").select(
         "d1", "d2", F.coalesce("head", F.struct("first", "node")).alias("head")

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.llm import near_duplicates as near
 from retailflow.operators.components import connected_components
 from retailflow.llm.licenses import canonical_digest, scan_licenses
 from retailflow.llm.license_texts import KNOWN_TEXTS, notices
@@ -54,13 +55,18 @@ def shingles(text):
     return frozenset(tuple(words[i : i + 5]) for i in range(len(words) - 4)) if len(words) > 4 else frozenset([tuple(words)] if words else [])
 
 
-def test_near_duplicates_match_brute_force(spark, texts):
-    sets = [shingles(t) for t in texts]
-    group = list(range(len(texts)))
-    for _ in texts:
-        for i, j in itertools.combinations(range(len(texts)), 2):
+def groups_by_brute_force(sets):
+    group = list(range(len(sets)))
+    for _ in sets:
+        for i, j in itertools.combinations(range(len(sets)), 2):
             if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 group[i] = group[j] = min(group[i], group[j])
+    return group
+
+
+def test_near_duplicates_match_brute_force(spark, texts):
+    sets = [shingles(t) for t in texts]
+    group = groups_by_brute_force(sets)
     found = {r["doc_id"]: r for r in near_duplicates(table(spark, texts)).collect()}
     assert [found[i]["component_id"] for i in range(len(texts))] == group
     assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
@@ -69,6 +75,20 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("representatives", [0, 2, 64])
+def test_large_clusters_lose_no_link(spark, monkeypatch, representatives):
+    monkeypatch.setattr(near, "CLUSTER_BLOCK", 5)
+    monkeypatch.setattr(near, "REPRESENTATIVES", representatives)
+    words = prose(80, 900)
+    # Each text is linked with its next three only; a wider step in the middle makes candidates, but no link.
+    starts = [8 * k + 40 * (k >= 20) for k in range(40)]
+    texts = [" ".join(words[a : a + 200]) for a in starts]
+    group = groups_by_brute_force([shingles(t) for t in texts])
+    assert sorted(set(group)) == [0, 20]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
     one, other, third = (" ".join(prose(k, 300)) for k in (70, 71, 72))
     rows = [(1, one), (5, one + " more"), (5, other), (7, third), (7, third), (7, third), (8, None), (8, None), (None, ""), (9, other + " more"), (9, one + " again")]
