@@ -15,11 +15,20 @@ from retailflow.session import checkpoint
 SPACES = " \t\n\x0b\x0c\r"
 
 BROADCAST_ROWS = 10_000
+#: Rows go to Python workers in batches of about this size, so that very long texts don't fill a worker's memory.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def staged(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no recomputation."""
-    return checkpoint(df)
+    conf = df.sparkSession.conf
+    before = conf.get(_BATCH_SETTING)
+    conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        return checkpoint(df)
+    finally:
+        conf.set(_BATCH_SETTING, before)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

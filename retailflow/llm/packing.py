@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import staged
+from .text_arrays import release_memory
 
 SEQUENCE_TOKENS = 4096
 MIN_PIECE = 256
@@ -94,6 +95,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_token: int = END_TOKEN, id_col
                     [part.column("doc_id"), part.column("source"), pa.array(map(len, ids), pa.int64()), pa.array(packed, pa.binary())],
                     ["doc_id", "source", "tokens", "ids"],
                 )
+            release_memory()
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encode, "doc_id bigint, source string, tokens bigint, ids binary")

@@ -43,6 +43,12 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Te
         part = bounds[first : last + 1]
         yield Texts(first, last, data[part[0] : part[-1]], part - part[0])
         first = last
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return memory that Arrow keeps for later batches; idle Python workers would hold it beside the next stage."""
+    pa.default_memory_pool().release_unused()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
