@@ -15,19 +15,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     those below it, until only stars remain; that takes about the logarithm of the longest path.  Links meet
     per node only in minima, and are staged each round so that plans and lost executors stay cheap.
     """
-    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = checkpoint(links), None
-    while True:
-        both = links.union(links.select("b", "a"))
+    links = checkpoint(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _only_stars(links):
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         links = _point_down(both, F.col("b") > F.col("a"))
         links = checkpoint(_point_down(links, F.lit(True)))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        before = now
-    ends = links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return ends.union(roots)
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node has either one link down or only links up (``a`` lies above ``b``, and no link repeats)."""
+    ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")), F.struct(F.col("b").alias("node"), F.lit(0).alias("down")))
+    down = links.select(F.inline(ends)).groupBy("node").agg(F.sum("down").alias("links"), F.min("down").alias("least"))
+    return down.filter("links > 1 or (links = 1 and least = 0)").isEmpty()
 
 
 def _point_down(links: DataFrame, moved) -> DataFrame:
