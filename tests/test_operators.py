@@ -149,3 +149,9 @@ def test_extracted_keys_stay_spread_over_all_partitions(spark, data_dir):
     src = SourceTables.parquet(spark, f"{data_dir}/sf0.001")
     expected = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions_without_broadcasts(spark, lambda: orders.extracted_keys(src)) == expected
+
+
+def test_order_lines_stay_spread_over_all_partitions(spark, data_dir):
+    src = SourceTables.parquet(spark, f"{data_dir}/sf0.001")
+    expected = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_without_broadcasts(spark, lambda: orders.order_lines(src)) == expected
