@@ -130,3 +130,11 @@ def test_plans_push_filters_and_avoid_python_and_cartesian(spark, data_dir):
 
 def test_empty_sources_give_empty_fact(spark):
     assert orders.order_lines(tables(spark, {})).count() == 0
+
+
+def test_fact_has_more_tasks_the_more_lines_there_are(spark, data_dir, monkeypatch):
+    src = SourceTables.parquet(spark, f"{data_dir}/sf0.001")
+    lines = src.line_item.count()
+    monkeypatch.setattr(orders, "LINES_PER_TASK", lines // 20)
+    facts = orders.order_lines(src)
+    assert facts.rdd.getNumPartitions() == orders.fact_tasks(src) >= 20
