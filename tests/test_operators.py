@@ -138,3 +138,16 @@ def test_fact_has_more_tasks_the_more_lines_there_are(spark, data_dir, monkeypat
     monkeypatch.setattr(orders, "LINES_PER_TASK", lines // 20)
     facts = orders.order_lines(src)
     assert facts.rdd.getNumPartitions() == orders.fact_tasks(src) >= 20
+
+
+def test_full_load_shuffles_lines_once_per_key(spark, data_dir):
+    src = SourceTables.parquet(spark, f"{data_dir}/sf0.001")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = orders._changed_lines(src, orders.DEFAULT_WATERMARK, orders._styled_variants(src), 8)
+        plan = orders._best_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Variants and products meet by product; then lines by variant, and by order.
+    assert plan.count("Exchange") == 5

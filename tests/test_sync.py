@@ -306,3 +306,10 @@ def test_a_lookback_loads_orders_that_became_visible_late(spark):
             assert wh.log.watermark("orders") == datetime(2024, 3, 5)
         assert {r["order_id"] for r in wh.orders.read().collect()} == expected
         assert wh.quarantine().count() == len(expected) - 1
+
+
+def test_an_upsert_shuffles_the_target_once(spark):
+    table = warehouse(spark).orders
+    both = spark.createDataFrame([order_line(1, 10, 1), order_line(2, 10, 1)], ORDERS_SCHEMA).withColumn("__added", F.col("order_id") == 2)
+    plan = table._ranged(both, ["order_id", "variant_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
