@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -151,3 +152,28 @@ def test_full_load_shuffles_lines_once_per_key(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # Variants and products meet by product; then lines by variant, and by order.
     assert plan.count("Exchange") == 5
+
+
+def test_best_sellers_lines_are_joined_in_several_tasks(spark, monkeypatch):
+    # Made-up lines: variant 10 is on all orders, the others on one each.
+    rows = {
+        "line_item": [(order, variant, "M", 1, 5) for order in range(800) for variant in (10, 1000 + order)] + [(1, None, "L", 1, 5)],
+        "product_variant": [(10, 100, "M", None), (1001, 100, "M", None)],
+    }
+    src = tables(spark, rows)
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 40)
+    best_sellers, slices = orders._best_sellers(src.line_item)
+    assert (best_sellers, slices) == ([10], 20)
+    lines = src.line_item.select(F.col("order_id").alias("o_id"), F.col("variant_id").alias("line_variant_id"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = orders._with_variants(lines, orders._variants(src), best_sellers, slices, 8)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(found) == 1601
+    assert sorted(r["o_id"] for r in found if r["variant_id"] == 10) == list(range(800))
+    assert [r["o_id"] for r in found if r["variant_id"] == 1001] == [1]
+    per_task = Counter(r["task"] for r in found if r["variant_id"] == 10)
+    assert max(per_task.values()) < 400
